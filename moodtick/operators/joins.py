@@ -1,4 +1,5 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Join and partitioning helpers: broadcasts only behind a measured size,
+and parallelism for CPU-heavy stages."""
 
 from __future__ import annotations
 
@@ -23,3 +24,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     (or to AQE's own runtime size check).
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy stage over every core when its input has fewer
+    partitions than the cluster has task slots.
+
+    Large inputs arrive in thousands of splits and are returned unchanged, so
+    this never adds a shuffle at scale; a small input held in one file gets a
+    round-robin repartition so scoring or JSON parsing does not run in a
+    single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
