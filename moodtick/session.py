@@ -76,13 +76,3 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark)
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return f"{root}/moodtick/{name}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path; remote stores need no folders."""
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
