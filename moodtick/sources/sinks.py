@@ -91,6 +91,13 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a declared schema; empty when nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
@@ -109,9 +116,13 @@ def materialize(df: DataFrame, name: str, kind: str, database: str = MARTS_DATAB
     raise ValueError(f"unsupported kind {kind!r}")
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header line, replacing an earlier export."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str) -> int:
+    """Write a CSV folder with a header line, replacing an earlier export;
+    returns the data rows written, counted while writing."""
+    seen = Observation("exported_rows")
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").option("header", True).csv(path)
+    return int(seen.get.get("rows", 0))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
