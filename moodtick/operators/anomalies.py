@@ -9,11 +9,14 @@ which are pre-aggregated, so a window partition holds hours, never posts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodtick.functions.values import abs_z_score, z_score
-from moodtick.session import checkpoint_root
+from moodtick.operators.joins import row_count_at_most
+from moodtick.session import freeze
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -88,37 +91,110 @@ def volume_anomaly_flags(market_hours: DataFrame,
         "market_id", "window_hour", "post_count", "mean_count", "stddev_count", "z_score")
 
 
-def robust_anomaly_flags(hourly: DataFrame,
-                         threshold: float = DEFAULT_THRESHOLD, max_rounds: int = 1000) -> DataFrame:
+ROUND_PARAMS = T.StructType([
+    T.StructField("market_id", T.StringType()),
+    T.StructField("rounds", T.ArrayType(T.StructType([
+        T.StructField("round", T.IntegerType()), T.StructField("mean", T.DoubleType()),
+        T.StructField("std", T.DoubleType())])))])
+
+# The per-market round statistics travel to the executors as a broadcast
+# table; above this many markets the rounds run as a persisted loop instead.
+MAX_ROUND_MARKETS = 100_000
+
+
+def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                         max_rounds: int = 1000) -> DataFrame:
     """Iterative flags: each round recomputes every market's baseline without
     the rows flagged so far, until a round flags nothing.
 
-    Each round is one distributed aggregate plus a join over all markets at
-    once; the loop on the driver only counts new flags.  The working set is
-    checkpointed every round so lineage stays one round deep and a lost
-    executor costs one round.
+    Rows never move between rounds; only each market's list of round
+    statistics (mean, deviation) grows.  A row is still open in round r when
+    no earlier round's statistics flag it, so every round is one aggregate
+    over the hourly rows (written once to the shared checkpoint folder)
+    joined with a small, freshly built table of those lists, and a final
+    pass gives each row its first flagging round.  Plans do not grow with
+    the rounds, and markets that stopped flagging drop out of later rounds.
     """
-    checkpoint_root(hourly.sparkSession)
-    rows = (hourly.filter(F.col("market_id").isNotNull())
-            .select("market_id", "subreddit", "window_hour", "avg_sentiment_score",
-                    F.lit(None).cast("int").alias("flag_round"),
-                    F.lit(None).cast("double").alias("z_score")))
-    rows = rows.checkpoint(eager=True)
+    keys = ["market_id", "subreddit", "window_hour", "avg_sentiment_score"]
+    rows = freeze(hourly.filter(F.col("market_id").isNotNull()).select(*keys),
+                  "robust-flags-input")
+    if not row_count_at_most(rows.select("market_id").distinct(), MAX_ROUND_MARKETS):
+        return _robust_flags_persisted(rows, keys, threshold, max_rounds)
+    value = F.col("avg_sentiment_score")
+
+    def flagged_by(params: F.Column) -> F.Column:
+        return F.filter(params, lambda p: F.coalesce(
+            abs_z_score(value, p["mean"], p["std"]) > threshold, F.lit(False)))
+
+    history: dict[str, list[tuple[int, float | None, float | None]]] = {}
+    open_counts: dict[str, int] = {}
+    active = None
     for round_no in range(1, max_rounds + 1):
-        open_rows = rows.filter(F.col("flag_round").isNull())
-        baseline = market_baseline(open_rows, mean_name="_mean", stddev_name="_std")
+        scope = rows if active is None else rows.filter(F.col("market_id").isin(*active))
+        joined = _with_round_params(scope, history)
+        still_open = F.coalesce(F.size(flagged_by(F.col("rounds"))) == 0, F.lit(True))
+        stats = (joined.filter(still_open).groupBy("market_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
+                      F.stddev_samp(value).alias("std"))).collect()
+        moving = []
+        for r in stats:
+            if open_counts.get(r.market_id) == r.n:
+                continue  # the previous round flagged nothing in this market
+            open_counts[r.market_id] = r.n
+            history.setdefault(r.market_id, []).append((round_no, r.mean, r.std))
+            moving.append(r.market_id)
+        if not moving:
+            break
+        active = moving
+    hits = flagged_by(F.col("rounds"))
+    first = F.element_at(hits, 1)
+    return (_with_round_params(rows, history)
+            .filter(F.coalesce(F.size(hits) > 0, F.lit(False)))
+            .select(*keys, first["round"].alias("flag_round"),
+                    abs_z_score(value, first["mean"], first["std"]).alias("z_score")))
+
+
+def _with_round_params(rows: DataFrame, history: dict) -> DataFrame:
+    """Attach ``rounds``: the market's list of round statistics (NULL when
+    none).  The table has one row per market, checked small by the caller,
+    and is built fresh from the driver's lists, so plans never grow."""
+    if not history:
+        return rows.withColumn("rounds", F.lit(None).cast(ROUND_PARAMS["rounds"].dataType))
+    params = rows.sparkSession.createDataFrame(
+        [(m, [{"round": r, "mean": a, "std": b} for r, a, b in rs]) for m, rs in history.items()],
+        ROUND_PARAMS)
+    return rows.join(F.broadcast(params), "market_id", "left")
+
+
+def _robust_flags_persisted(rows: DataFrame, keys: list[str], threshold: float,
+                            max_rounds: int, freeze_every: int = 8) -> DataFrame:
+    """The same rounds for very many markets: the flag state lives in the
+    rows, each round is persisted and every few rounds written out."""
+    rows = rows.select(*keys, F.lit(None).cast("int").alias("flag_round"),
+                       F.lit(None).cast("double").alias("z_score"))
+    persisted = None
+    for round_no in range(1, max_rounds + 1):
+        baseline = market_baseline(rows.filter(F.col("flag_round").isNull()),
+                                   mean_name="_mean", stddev_name="_std")
         z = abs_z_score(F.col("avg_sentiment_score"), F.col("_mean"), F.col("_std"))
+        new = F.col("flag_round").isNull() & F.coalesce(z > threshold, F.lit(False))
         updated = (rows.join(baseline, "market_id", "left")
-                   .withColumn("_z", F.when(F.col("flag_round").isNull(), z))
-                   .withColumn("_new", F.coalesce(F.col("_z") > threshold, F.lit(False)))
-                   .select("market_id", "subreddit", "window_hour", "avg_sentiment_score",
-                           F.when(F.col("_new"), F.lit(round_no)).otherwise(F.col("flag_round"))
+                   .select(*keys,
+                           F.when(new, F.lit(round_no)).otherwise(F.col("flag_round"))
                            .alias("flag_round"),
-                           F.when(F.col("_new"), F.col("_z")).otherwise(F.col("z_score"))
-                           .alias("z_score")))
-        updated = updated.checkpoint(eager=True)
-        if updated.filter(F.col("flag_round") == round_no).isEmpty():
-            rows = updated
-            break
+                           F.when(new, z).otherwise(F.col("z_score")).alias("z_score")))
+        if round_no % freeze_every == 0:
+            updated = freeze(updated, "robust-flags-round")
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged_now = updated.filter(F.col("flag_round") == round_no).count()
+        if persisted is not None:
+            persisted.unpersist()
+        persisted = updated if updated.storageLevel.useMemory else None
         rows = updated
-    return rows.filter(F.col("flag_round").isNotNull())
+        if flagged_now == 0:
+            break
+    result = freeze(rows.filter(F.col("flag_round").isNotNull()), "robust-flags")
+    if persisted is not None:
+        persisted.unpersist()
+    return result

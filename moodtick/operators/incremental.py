@@ -9,7 +9,7 @@ overwrite), never the whole table:
   merge picks exactly the copy a full rebuild would;
 * the hourly table is partitioned by the bucket's epoch hour.
 
-Rows read from a table are checkpointed to the shared checkpoint folder
+Rows read from a table are written to the shared checkpoint folder
 before that table is overwritten, so the write never depends on files it is
 replacing.
 """
@@ -24,6 +24,7 @@ from moodtick import schemas
 from moodtick.functions import time as tf
 from moodtick.operators import aggregates, staging
 from moodtick.operators.joins import broadcast_if_small
+from moodtick.session import freeze
 
 ID_BUCKETS = 64
 BUCKET_COLUMN = "id_bucket"
@@ -101,7 +102,8 @@ def merge_staged(spark: SparkSession, path: str, batch_raw: DataFrame,
             .unionByName(incoming.withColumn("_from_batch", F.lit(True))))
     w = Window.partitionBy("post_id").orderBy(*_keyed_order(), F.col("_from_batch").asc())
     merged = (both.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
-              .drop("_pick").checkpoint())
+              .drop("_pick"))
+    merged = freeze(merged, "staged-merge")
     changed = (merged.filter(F.col("_from_batch")).select(BUCKET_COLUMN).distinct())
     rewrite = merged.join(F.broadcast(changed), BUCKET_COLUMN, "left_semi").drop("_from_batch")
     count = changed.count()
@@ -182,14 +184,14 @@ def refresh_hourly(spark: SparkSession, path: str, old_raw: DataFrame, batch: Da
 
     Returns the number of rewritten hour partitions.
     """
-    touched = touched_buckets(old_raw, batch).checkpoint()
+    touched = freeze(touched_buckets(old_raw, batch), "touched-buckets")
     fresh = recompute_buckets(old_raw.unionByName(batch), touched)
     hours = touched.select(_hour_key(F.col("window_hour")).alias(HOUR_COLUMN)).distinct()
     stored = spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
     stored = _match_keys(stored, broadcast_if_small(hours), [HOUR_COLUMN], "left_semi")
     kept = _match_keys(stored, broadcast_if_small(touched), aggregates.HOURLY_KEYS, "left_anti")
-    content = (kept.drop(HOUR_COLUMN).unionByName(fresh)
-               .withColumn(HOUR_COLUMN, _hour_key(F.col("window_hour"))).checkpoint())
+    content = freeze(kept.drop(HOUR_COLUMN).unionByName(fresh)
+                     .withColumn(HOUR_COLUMN, _hour_key(F.col("window_hour"))), "hourly-refresh")
     rewritten = hours.count()
     if rewritten:
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from moodtick import schemas
 from moodtick.operators import aggregates, incremental, quality, staging
 from moodtick.plans import marts
-from moodtick.session import job_folder
+from moodtick.session import freeze, job_folder
 from moodtick.sources import broker, sinks, tables
 
 # Backtests and late-data measurements freeze the raw tables at this ingest
@@ -37,7 +37,7 @@ def build_marts(spark: SparkSession, raw_posts: DataFrame, raw_prices: DataFrame
     ``staged_posts`` and ``hourly_sentiment`` are published as views over the
     raw tables; the three marts are rebuilt as tables of ``database`` (kept
     under ``warehouse``), each replaced whole.  The hourly table is
-    checkpointed once and feeds all three marts, so raw posts are staged
+    written once to the shared folder and feeds all three marts, so raw posts are staged
     once per refresh.  Returns one row per model with its row count.
     """
     staged = staging.staged_posts(raw_posts)
@@ -45,7 +45,7 @@ def build_marts(spark: SparkSession, raw_posts: DataFrame, raw_prices: DataFrame
     sinks.materialize(staged, "staged_posts", "view")
     sinks.materialize(hourly, "hourly_sentiment", "view")
     sinks.ensure_database(spark, database, warehouse)
-    frozen = hourly.checkpoint()
+    frozen = freeze(hourly, "hourly-sentiment")
     counts = [("staged_posts", staged.count()), ("hourly_sentiment", frozen.count())]
     for name, frame in marts.mart_frames(frozen, raw_prices).items():
         qualified = sinks.materialize(frame, name, "table", database)
@@ -64,7 +64,7 @@ def export_marts_csv(spark: SparkSession, raw_posts: DataFrame, raw_prices: Data
     """Write each mart as a CSV folder with a header under ``folder``,
     replacing an earlier export; returns one row per mart with the number
     of data rows written, counted while writing."""
-    hourly = aggregates.hourly_sentiment(staging.staged_posts(raw_posts)).checkpoint()
+    hourly = freeze(aggregates.hourly_sentiment(staging.staged_posts(raw_posts)), "hourly-sentiment")
     written = []
     for name, frame in marts.mart_frames(hourly, raw_prices).items():
         written.append((name, sinks.export_csv(frame, f"{folder}/{name}")))

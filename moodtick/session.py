@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -76,3 +76,17 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark)
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return f"{root}/moodtick/{name}"
+
+
+def freeze(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    return it read back.
+
+    This cuts lineage like ``checkpoint()``, but computes the plan a single
+    time (a checkpoint of an unpersisted plan runs it twice: once for the
+    action, once to write the files) and stores compressed columns.  The
+    folder is shared, so losing an executor does not lose the result.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -35,3 +35,47 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, query):
     root = data_root(scale)
     assert_same_rows(job(spark, root), query, root)
+
+
+def brute_robust_flags(root: str, threshold: float = 2.0) -> dict:
+    import statistics
+
+    from moodtick.plans.marts_sql import HOURLY_SENTIMENT_SQL
+    from tests.oracle import duckdb_rows
+
+    _, hourly = duckdb_rows(HOURLY_SENTIMENT_SQL, root)
+    per_market = {}
+    for market, sub, hour, _, avg, *_ in hourly:
+        if market is not None:
+            per_market.setdefault(market, []).append((sub, hour, avg))
+    flags = {}
+    for market, rows in per_market.items():
+        open_rows, round_no = list(rows), 0
+        while True:
+            round_no += 1
+            values = [r[2] for r in open_rows]
+            if len(values) < 2:
+                break
+            mean, std = statistics.fmean(values), statistics.stdev(values)
+            if std == 0:
+                break
+            new = [r for r in open_rows if abs(r[2] - mean) / std > threshold]
+            if not new:
+                break
+            for sub, hour, avg in new:
+                flags[(market, sub, hour)] = (avg, round_no, abs(avg - mean) / std)
+            open_rows = [r for r in open_rows if r not in new]
+    return flags
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_robust_flags_match_brute_force_rounds(spark, scale):
+    root = data_root(scale)
+    want = brute_robust_flags(root)
+    got = {(r.market_id, r.subreddit, r.window_hour): (r.avg_sentiment_score, r.flag_round,
+                                                       r.z_score)
+           for r in pa.robust_anomaly_flags_report(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (avg, rnd, z) in want.items():
+        assert got[key][0] == pytest.approx(avg) and got[key][1] == rnd
+        assert got[key][2] == pytest.approx(z, rel=1e-9)
