@@ -128,24 +128,25 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
 
     history: dict[str, list[tuple[int, float | None, float | None]]] = {}
     open_counts: dict[str, int] = {}
-    active = None
+    # The rows are read by every round: keep them cached (spilling to disk);
+    # a lost block is re-read from the frozen Parquet copy.
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     for round_no in range(1, max_rounds + 1):
-        scope = rows if active is None else rows.filter(F.col("market_id").isin(*active))
-        joined = _with_round_params(scope, history)
+        joined = _with_round_params(cached, history)
         still_open = F.coalesce(F.size(flagged_by(F.col("rounds"))) == 0, F.lit(True))
         stats = (joined.filter(still_open).groupBy("market_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
                       F.stddev_samp(value).alias("std"))).collect()
-        moving = []
+        moving = False
         for r in stats:
             if open_counts.get(r.market_id) == r.n:
                 continue  # the previous round flagged nothing in this market
             open_counts[r.market_id] = r.n
             history.setdefault(r.market_id, []).append((round_no, r.mean, r.std))
-            moving.append(r.market_id)
+            moving = True
         if not moving:
             break
-        active = moving
+    cached.unpersist()
     hits = flagged_by(F.col("rounds"))
     first = F.element_at(hits, 1)
     return (_with_round_params(rows, history)
@@ -161,8 +162,8 @@ def _with_round_params(rows: DataFrame, history: dict) -> DataFrame:
     if not history:
         return rows.withColumn("rounds", F.lit(None).cast(ROUND_PARAMS["rounds"].dataType))
     params = rows.sparkSession.createDataFrame(
-        [(m, [{"round": r, "mean": a, "std": b} for r, a, b in rs]) for m, rs in history.items()],
-        ROUND_PARAMS)
+        [(m, [(r, a, b) for r, a, b in rs]) for m, rs in history.items()], ROUND_PARAMS,
+        verifySchema=False)
     return rows.join(F.broadcast(params), "market_id", "left")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.values import sentiment_label
+from moodtick.operators.joins import spread_for_cpu
 from moodtick.operators.scoring import lexicon_scorer
 from moodtick.sources import tables
 
@@ -32,7 +33,7 @@ def label_agreement(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     Scoring is a map-side expression; the cross-tab is a tiny aggregation.
     """
     scorer = lexicon_scorer(lexicon)
-    rescored = raw.select(
+    rescored = spread_for_cpu(raw).select(
         F.col("sentiment").alias("stored_label"), "sentiment_score",
         scorer(F.col("text")).alias("rescored_score"))
     return (rescored.withColumn("rescored_label", sentiment_label(F.col("rescored_score")))
