@@ -38,6 +38,17 @@ def first_ingested_order() -> list[Column]:
         "sentiment_score")]
 
 
+def first_ingested_key() -> Column:
+    """The copy preference of :func:`first_ingested_order` as one struct:
+    ``min`` of it over a group is the copy staging keeps.  Each field is
+    preceded by its NULL flag, so NULLs sort last as in the ordering."""
+    fields = []
+    for c in ("ingested_at", "market_id", "subreddit", "text", "upvotes", "timestamp",
+              "sentiment", "sentiment_score"):
+        fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
 def keep_first_ingested(posts: DataFrame, rank_col: str | None = None) -> DataFrame:
     """One row per ``post_id``: the first-ingested copy.
 

@@ -188,26 +188,25 @@ def upvote_growth(raw: DataFrame) -> DataFrame:
     """For posts delivered more than once, upvotes of the kept copy against
     those of the last delivery.
 
-    The ranking window partitions by post id, and the aggregate that follows
-    groups by the same key, so it reuses that partitioning with no second
-    shuffle.
+    One ``groupBy`` on the post id: the kept copy is the ``min`` of staging's
+    preference struct and the last delivery the ``max`` of (ingested_at,
+    upvotes), so every column combines map-side and a post delivered
+    millions of times is reduced per task before the shuffle.
     """
-    valid = staging.valid_posts(raw)
-    w = Window.partitionBy("post_id").orderBy(*staging.first_ingested_order())
-    ranked = valid.withColumn("_rank", F.row_number().over(w))
     last = F.max(F.when(F.col("ingested_at").isNotNull(),
                         F.struct(F.col("ingested_at").alias("t"), F.col("upvotes").alias("u"))))
-    grown = (ranked.groupBy("post_id")
+    grown = (staging.valid_posts(raw).groupBy("post_id")
              .agg(F.count(F.lit(1)).alias("copies"),
-                  F.max(F.when(F.col("_rank") == 1, F.col("upvotes"))).alias("first_upvotes"),
+                  F.min(staging.first_ingested_key()).alias("_first"),
                   last.alias("_last"),
                   F.min("ingested_at").alias("first_ingested_at"),
                   F.max("ingested_at").alias("last_ingested_at"),
                   F.count_distinct("market_id").alias("markets"))
              .filter(F.col("copies") >= 2))
     return grown.select(
-        "post_id", "copies", "first_upvotes", F.col("_last.u").alias("last_upvotes"),
-        (F.col("_last.u") - F.col("first_upvotes")).alias("upvote_growth"),
+        "post_id", "copies", F.col("_first.upvotes").alias("first_upvotes"),
+        F.col("_last.u").alias("last_upvotes"),
+        (F.col("_last.u") - F.col("_first.upvotes")).alias("upvote_growth"),
         "first_ingested_at", "last_ingested_at", "markets")
 
 
