@@ -97,6 +97,16 @@ ROUND_PARAMS = T.StructType([
         T.StructField("round", T.IntegerType()), T.StructField("mean", T.DoubleType()),
         T.StructField("std", T.DoubleType())])))])
 
+ROUND_STATE = T.StructType([
+    T.StructField("market_id", T.StringType()), T.StructField("_lo", T.DoubleType()),
+    T.StructField("_hi", T.DoubleType()), T.StructField("_mean", T.DoubleType()),
+    T.StructField("_std", T.DoubleType())])
+
+
+def _is_finite(x: F.Column) -> F.Column:
+    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
 # The per-market round statistics travel to the executors as a broadcast
 # table; above this many markets the rounds run as a persisted loop instead.
 MAX_ROUND_MARKETS = 100_000
@@ -108,12 +118,13 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
     the rows flagged so far, until a round flags nothing.
 
     Rows never move between rounds; only each market's list of round
-    statistics (mean, deviation) grows.  A row is still open in round r when
-    no earlier round's statistics flag it, so every round is one aggregate
-    over the hourly rows (written once to the shared checkpoint folder)
-    joined with a small, freshly built table of those lists, and a final
-    pass gives each row its first flagging round.  Plans do not grow with
-    the rounds, and markets that stopped flagging drop out of later rounds.
+    statistics (mean, deviation) grows.  The rows a round leaves open in a
+    market always form one value range, so every round is one aggregate
+    over the cached hourly rows (written once to the shared checkpoint
+    folder) joined with a small, freshly built table of each moving
+    market's range and latest statistics; a final pass gives each row its
+    first flagging round.  Plans do not grow with the rounds, and markets
+    that stopped flagging drop out of later rounds.
     """
     keys = ["market_id", "subreddit", "window_hour", "avg_sentiment_score"]
     rows = freeze(hourly.filter(F.col("market_id").isNotNull()).select(*keys),
@@ -127,25 +138,44 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
             abs_z_score(value, p["mean"], p["std"]) > threshold, F.lit(False)))
 
     history: dict[str, list[tuple[int, float | None, float | None]]] = {}
+    # Per market still moving, the open rows of its latest round: their
+    # value range and the round's mean and deviation.  |x - mean| / std is monotone on each
+    # side of the mean (in floating point too), so the rows a round leaves
+    # open are exactly the market's rows inside one value range; finite
+    # values are checked first, since NaN breaks that ordering.
+    state: dict[str, tuple[float, float, float | None, float | None]] = {}
     open_counts: dict[str, int] = {}
+    if not rows.filter(~_is_finite(value)).isEmpty():
+        return _robust_flags_persisted(rows, keys, threshold, max_rounds)
     # The rows are read by every round: keep them cached (spilling to disk);
     # a lost block is re-read from the frozen Parquet copy.
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = rows.sparkSession
     for round_no in range(1, max_rounds + 1):
-        joined = _with_round_params(cached, history)
-        still_open = F.coalesce(F.size(flagged_by(F.col("rounds"))) == 0, F.lit(True))
-        stats = (joined.filter(still_open).groupBy("market_id")
+        scope = cached
+        if state:
+            # Only markets whose previous round flagged rows are aggregated
+            # again: the inner join drops the settled ones.
+            params = spark.createDataFrame([(m, *v) for m, v in state.items()], ROUND_STATE,
+                                           verifySchema=False)
+            flagged = F.coalesce(abs_z_score(value, F.col("_mean"), F.col("_std")) > threshold,
+                                 F.lit(False))
+            scope = (cached.join(F.broadcast(params), "market_id")
+                     .filter(value.between(F.col("_lo"), F.col("_hi")) & ~flagged))
+        stats = (scope.groupBy("market_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-                      F.stddev_samp(value).alias("std"))).collect()
-        moving = False
+                      F.stddev_samp(value).alias("std"), F.min(value).alias("lo"),
+                      F.max(value).alias("hi"))).collect()
+        moved: dict[str, tuple[float, float, float | None, float | None]] = {}
         for r in stats:
             if open_counts.get(r.market_id) == r.n:
                 continue  # the previous round flagged nothing in this market
             open_counts[r.market_id] = r.n
+            moved[r.market_id] = (r.lo, r.hi, r.mean, r.std)
             history.setdefault(r.market_id, []).append((round_no, r.mean, r.std))
-            moving = True
-        if not moving:
+        if not moved:
             break
+        state = moved
     cached.unpersist()
     hits = flagged_by(F.col("rounds"))
     first = F.element_at(hits, 1)
