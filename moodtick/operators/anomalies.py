@@ -91,6 +91,22 @@ def volume_anomaly_flags(market_hours: DataFrame,
         "market_id", "window_hour", "post_count", "mean_count", "stddev_count", "z_score")
 
 
+def spread_anomaly_flags(bars: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Contract hours whose mean bid-ask spread bursts above the contract's
+    usual spread: a liquidity warning to read beside the sentiment flags.
+
+    ``bars`` has one row per contract and hour, so the per-contract baseline
+    is one partial aggregation over hours and the join back is against one
+    row per contract."""
+    baseline = market_baseline(bars, "avg_spread", "mean_spread", "stddev_spread")
+    scored = (attach_baseline(bars.filter(F.col("avg_spread").isNotNull()), baseline)
+              .withColumn("z_score", z_score(F.col("avg_spread"), F.col("mean_spread"),
+                                             F.col("stddev_spread"))))
+    return filter_outliers(scored, threshold).select(
+        "market_id", "price_hour", "quotes", "avg_spread", "mean_spread", "stddev_spread",
+        "z_score")
+
+
 ROUND_PARAMS = T.StructType([
     T.StructField("market_id", T.StringType()),
     T.StructField("rounds", T.ArrayType(T.StructType([

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtick.functions import time as tf
-from moodtick.operators import aggregates, prices
+from moodtick.operators import aggregates, anomalies, prices
 from moodtick.operators.joins import broadcast_if_small
 from moodtick.plans.marts import FLAGSHIP_EVENT, daily_summary_report, hourly_sentiment_of
 from moodtick.plans.marts import staged_posts_of
@@ -226,6 +226,10 @@ def contract_hourly_bars_report(spark: SparkSession, root: str) -> DataFrame:
     return prices.contract_hourly_bars(tables.raw_prices(spark, root))
 
 
+def contract_spread_anomalies_report(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.spread_anomaly_flags(contract_hourly_bars_report(spark, root))
+
+
 def price_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_gaps(tables.raw_prices(spark, root),
                              broadcast_if_small(tables.tracked_contracts(spark, root)))

@@ -76,6 +76,17 @@ FROM raw_prices WHERE "timestamp" IS NOT NULL AND yes_bid IS NOT NULL
 GROUP BY 1, 2
 """
 
+CONTRACT_SPREAD_ANOMALIES_SQL = f"""
+WITH bars AS ({CONTRACT_HOURLY_BARS_SQL}),
+stats AS (SELECT market_id, avg(avg_spread) AS mean_spread,
+                 stddev_samp(avg_spread) AS stddev_spread
+          FROM bars WHERE market_id IS NOT NULL GROUP BY market_id)
+SELECT b.market_id, b.price_hour, b.quotes, b.avg_spread, s.mean_spread, s.stddev_spread,
+       (b.avg_spread - s.mean_spread) / nullif(s.stddev_spread, 0) AS z_score
+FROM bars b JOIN stats s ON b.market_id = s.market_id
+WHERE (b.avg_spread - s.mean_spread) / nullif(s.stddev_spread, 0) > 2.0
+"""
+
 PRICE_GAPS_SQL = f"""
 WITH tr AS (SELECT DISTINCT ticker, event_ticker FROM tracked_contracts),
 quoted AS (
