@@ -98,14 +98,58 @@ def sentiment_price_lead_lag(staged: DataFrame, implied: DataFrame, event: str =
                       .alias("lag_hours"))
              .withColumn("target", F.col("h") + F.col("lag_hours") * 3600)
              .join(d, "target"))
-    stats = pairs.groupBy("lag_hours").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.corr("s", "d").alias("_corr"),
-        F.var_samp("s").alias("_vs"), F.var_samp("d").alias("_vd"))
+    stats = _pair_correlation(pairs, ["lag_hours"])
     lags = spark.range(-max_lag, max_lag + 1).select(F.col("id").cast("int").alias("lag_hours"))
     return (lags.join(stats, "lag_hours", "left")
             .select("lag_hours", F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"),
-                    F.when((F.col("n_pairs") >= 3) & (F.col("_vs") > 0) & (F.col("_vd") > 0),
-                           F.col("_corr")).alias("correlation")))
+                    "correlation"))
+
+
+def _pair_correlation(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the pair count and the Pearson correlation of ``s`` with
+    ``d``; NULL below three pairs or when either side has no variance."""
+    stats = pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("s", "d").alias("_cov"),
+        F.var_samp("s").alias("_vs"), F.var_samp("d").alias("_vd"))
+    usable = (F.col("n_pairs") >= 3) & (F.col("_vs") > 0) & (F.col("_vd") > 0)
+    return stats.select(*keys, "n_pairs", F.when(usable, F.try_divide(
+        F.col("_cov"), F.sqrt(F.col("_vs") * F.col("_vd")))).alias("correlation"))
+
+
+def subreddit_lead_lag(hourly: DataFrame, implied: DataFrame, max_lag: int = 24) -> DataFrame:
+    """Per event, subreddit and lag L in [-max_lag, max_lag] hours, the
+    Pearson correlation of the subreddit's hourly sentiment s(h) with its
+    event's implied-value move d(h + L): forums whose correlation peaks at a
+    positive lag move before the price.
+
+    The price moves (one row per event and hour) are the side that is
+    exploded over the lags; each copy is keyed by the sentiment hour it pairs
+    with, so pairing is one equi-join on (event, hour) and the statistics
+    are one partial aggregation per (event, subreddit, lag).  Only lags with
+    at least one pair are reported; a correlation needs three pairs and
+    non-zero variance on both sides.
+    """
+    # A window over one event's priced hours finds the previous hour, so the
+    # implied values are computed once rather than once per side of a self-join.
+    by_hour = Window.partitionBy("event_ticker").orderBy("h")
+    moves = (implied.filter(F.col("event_ticker").isNotNull())
+             .select("event_ticker", tf.timestamp_to_seconds(F.col("price_hour")).alias("h"),
+                     F.col("implied_value").alias("p"))
+             .withColumn("_h_prev", F.lag("h").over(by_hour))
+             .withColumn("p_prev", F.lag("p").over(by_hour))
+             .filter(F.col("_h_prev") == F.col("h") - 3600))
+    shifted = (moves
+               .select(F.col("event_ticker").alias("market_id"),
+                       F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag_hours"),
+                       F.col("h").alias("_target"), (F.col("p") - F.col("p_prev")).alias("d"))
+               .withColumn("h", F.col("_target") - F.col("lag_hours") * 3600))
+    sentiment = (hourly.filter(F.col("market_id").isNotNull() & F.col("window_hour").isNotNull()
+                               & F.col("avg_sentiment_score").isNotNull())
+                 .select("market_id", "subreddit",
+                         tf.timestamp_to_seconds(F.col("window_hour")).alias("h"),
+                         F.col("avg_sentiment_score").alias("s")))
+    return _pair_correlation(sentiment.join(shifted, ["market_id", "h"]),
+                             ["market_id", "subreddit", "lag_hours"])
 
 
 def sentiment_price_regression(staged: DataFrame, implied: DataFrame,
@@ -217,6 +261,11 @@ def sentiment_price_lead_lag_report(spark: SparkSession, root: str) -> DataFrame
                                     implied_value_by_event_of(spark, root))
 
 
+def subreddit_lead_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    return subreddit_lead_lag(hourly_sentiment_of(spark, root),
+                              implied_value_by_event_of(spark, root))
+
+
 def sentiment_price_regression_report(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_price_regression(staged_posts_of(spark, root),
                                       implied_value_by_event_of(spark, root))

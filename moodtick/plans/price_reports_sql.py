@@ -64,6 +64,23 @@ FROM lags l LEFT JOIN pairs ON l.lag_hours = pairs.lag_hours
 GROUP BY l.lag_hours
 """
 
+SUBREDDIT_LEAD_LAG_SQL = f"""
+WITH hourly AS ({HOURLY_SENTIMENT_SQL}),
+iv AS ({IMPLIED_VALUE_BY_EVENT_SQL}),
+s AS (SELECT market_id, subreddit, window_hour AS h, avg_sentiment_score AS s FROM hourly
+      WHERE market_id IS NOT NULL AND window_hour IS NOT NULL AND avg_sentiment_score IS NOT NULL),
+d AS (SELECT a.event_ticker, a.price_hour AS h, a.implied_value - b.implied_value AS d
+      FROM iv a JOIN iv b ON a.event_ticker = b.event_ticker
+                         AND b.price_hour = a.price_hour - INTERVAL 1 HOUR),
+lags AS (SELECT CAST(range AS INTEGER) AS lag_hours FROM range(-24, 25))
+SELECT s.market_id, s.subreddit, l.lag_hours, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 3 AND var_samp(s.s) > 0 AND var_samp(d.d) > 0
+            THEN corr(s.s, d.d) END AS correlation
+FROM s JOIN lags l ON true
+JOIN d ON d.event_ticker = s.market_id AND d.h = s.h + to_hours(CAST(l.lag_hours AS BIGINT))
+GROUP BY 1, 2, 3
+"""
+
 CONTRACT_HOURLY_BARS_SQL = f"""
 SELECT market_id, {PRICE_HOUR} AS price_hour, count(*) AS quotes,
        first(yes_bid ORDER BY "timestamp" ASC, yes_bid ASC) AS open_bid,
