@@ -31,10 +31,41 @@ def _top_k(df: DataFrame, partition: list[str], order: list[Column], k: int,
 
 
 def market_keywords(watchlist: DataFrame) -> DataFrame:
-    """One row per watched market with its keyword array, size-checked for
-    broadcast (the watchlist is configuration)."""
-    return broadcast_if_small(watchlist.select("market_id", "keywords")
-                              .filter(F.col("market_id").isNotNull()))
+    """One row per watched market with its distinct keywords (a market listed
+    twice gets the union of its lists), size-checked for broadcast: the
+    watchlist is configuration."""
+    merged = (watchlist.filter(F.col("market_id").isNotNull())
+              .groupBy("market_id")
+              .agg(F.array_distinct(F.flatten(F.collect_list("keywords"))).alias("keywords")))
+    return broadcast_if_small(merged)
+
+
+def watchlist_keyword_pruning(staged: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watched market and keyword: the market's posts that mention it and
+    how many of them no other keyword of the market matched.
+
+    A keyword with no sole matches only re-finds posts that its market's
+    other keywords already find, so it can be dropped without losing a post;
+    one with no matches finds nothing.  Each post explodes to its hits only,
+    and the counts are one partial aggregation per (market, keyword).
+    """
+    keywords = market_keywords(watchlist)
+    hits = (staged.filter(F.col("market_id").isNotNull()).join(keywords, "market_id")
+            .select("market_id", txt.matching_phrases(F.col("text"), F.col("keywords"))
+                    .alias("_hits"))
+            .filter(F.size("_hits") > 0)
+            .select("market_id", F.size("_hits").alias("_n"),
+                    F.explode("_hits").alias("keyword")))
+    counts = (hits.groupBy("market_id", "keyword")
+              .agg(F.count(F.lit(1)).alias("matched_posts"),
+                   F.count(F.when(F.col("_n") == 1, 1)).alias("sole_matches")))
+    listed = (keywords.select("market_id", F.explode("keywords").alias("keyword"))
+              .filter(F.col("keyword").isNotNull()))
+    return (listed.join(counts, ["market_id", "keyword"], "left")
+            .select("market_id", "keyword",
+                    F.coalesce(F.col("matched_posts"), F.lit(0)).alias("matched_posts"),
+                    F.coalesce(F.col("sole_matches"), F.lit(0)).alias("sole_matches"))
+            .withColumn("redundant", F.col("sole_matches") == 0))
 
 
 def keyword_daily_counts(staged: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -263,6 +294,10 @@ def keyword_daily_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return keyword_daily_counts(staged_posts_of(spark, root), tables.watchlist(spark, root))
 
 
+def watchlist_keyword_pruning_report(spark: SparkSession, root: str) -> DataFrame:
+    return watchlist_keyword_pruning(staged_posts_of(spark, root), tables.watchlist(spark, root))
+
+
 def score_histogram_report(spark: SparkSession, root: str) -> DataFrame:
     return score_histogram(staged_posts_of(spark, root))
 

@@ -37,6 +37,22 @@ WHERE s.post_timestamp IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+WATCHLIST_KEYWORD_PRUNING_SQL = f"""
+WITH staged AS ({STAGED_POSTS_SQL}),
+kw AS (SELECT DISTINCT market_id, unnest(keywords) AS keyword
+       FROM watchlist WHERE market_id IS NOT NULL),
+hits AS (SELECT s.post_id, s.market_id, s.text, kw.keyword
+         FROM staged s JOIN kw ON s.market_id = kw.market_id
+         WHERE strpos(' ' || lower(s.text) || ' ', ' ' || kw.keyword || ' ') > 0),
+per_post AS (SELECT hits.*, count(*) OVER (PARTITION BY market_id, post_id, text) AS n FROM hits)
+SELECT kw.market_id, kw.keyword, count(p.keyword) AS matched_posts,
+       count(CASE WHEN p.n = 1 THEN 1 END) AS sole_matches,
+       count(CASE WHEN p.n = 1 THEN 1 END) = 0 AS redundant
+FROM kw LEFT JOIN per_post p ON p.market_id = kw.market_id AND p.keyword = kw.keyword
+WHERE kw.keyword IS NOT NULL
+GROUP BY 1, 2
+"""
+
 SCORE_HISTOGRAM_SQL = f"""
 WITH staged AS ({STAGED_POSTS_SQL}),
 guess AS (SELECT market_id, sentiment_score AS s,

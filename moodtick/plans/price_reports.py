@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodtick.functions import text as txt
 from moodtick.functions import time as tf
 from moodtick.operators import aggregates, anomalies, prices
 from moodtick.operators.joins import broadcast_if_small
 from moodtick.plans.marts import FLAGSHIP_EVENT, daily_summary_report, hourly_sentiment_of
 from moodtick.plans.marts import staged_posts_of
+from moodtick.plans.post_analytics import market_keywords
 from moodtick.sources import tables
 
 
@@ -64,6 +66,34 @@ def sentiment_vs_latest_price(hourly: DataFrame, implied: DataFrame) -> DataFram
         tf.hours_between(F.col("_last.price_hour"), F.col("window_hour")).alias("price_age_hours"))
 
 
+def keyword_sentiment_vs_price(staged: DataFrame, watchlist: DataFrame,
+                               implied: DataFrame) -> DataFrame:
+    """Per market, watched keyword and hour: the posts that mention the
+    keyword and their mean score, beside the implied value of the market's
+    event in that hour (NULL when it was not priced), to see which phrases
+    move with the price.
+
+    Posts explode to their matching keywords only; the counts are partially
+    aggregated per (market, keyword, hour) before the join with the implied
+    values, which hold one row per event and hour.
+    """
+    posts = aggregates.with_window_hour(
+        staged.filter(F.col("market_id").isNotNull() & F.col("post_timestamp").isNotNull()))
+    hits = (posts.join(market_keywords(watchlist), "market_id")
+            .select("market_id", "window_hour", "sentiment_score",
+                    F.explode(txt.matching_phrases(F.col("text"), F.col("keywords")))
+                    .alias("keyword")))
+    hourly = (hits.groupBy("market_id", "keyword", "window_hour")
+              .agg(F.count(F.lit(1)).alias("post_count"),
+                   F.avg("sentiment_score").alias("avg_sentiment_score")))
+    price = implied.select(F.col("event_ticker").alias("market_id"),
+                           F.col("price_hour").alias("window_hour"),
+                           "implied_value", "implied_normalized")
+    return hourly.join(price, ["market_id", "window_hour"], "left").select(
+        "market_id", "keyword", "window_hour", "post_count", "avg_sentiment_score",
+        "implied_value", "implied_normalized")
+
+
 def _event_sentiment(staged: DataFrame, event: str) -> DataFrame:
     return (aggregates.market_hours(staged.filter(F.col("market_id") == event))
             .select(F.col("hour_seconds").alias("h"), F.col("avg_sentiment_score").alias("s"),
@@ -266,6 +296,12 @@ def subreddit_lead_lag_report(spark: SparkSession, root: str) -> DataFrame:
                               implied_value_by_event_of(spark, root))
 
 
+def keyword_sentiment_vs_price_report(spark: SparkSession, root: str) -> DataFrame:
+    return keyword_sentiment_vs_price(staged_posts_of(spark, root),
+                                      tables.watchlist(spark, root),
+                                      implied_value_by_event_of(spark, root))
+
+
 def sentiment_price_regression_report(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_price_regression(staged_posts_of(spark, root),
                                       implied_value_by_event_of(spark, root))

@@ -81,6 +81,23 @@ JOIN d ON d.event_ticker = s.market_id AND d.h = s.h + to_hours(CAST(l.lag_hours
 GROUP BY 1, 2, 3
 """
 
+KEYWORD_SENTIMENT_VS_PRICE_SQL = f"""
+WITH staged AS ({STAGED_POSTS_SQL}),
+iv AS ({IMPLIED_VALUE_BY_EVENT_SQL}),
+kw AS (SELECT DISTINCT market_id, unnest(keywords) AS keyword
+       FROM watchlist WHERE market_id IS NOT NULL),
+hourly AS (
+    SELECT s.market_id, kw.keyword, date_trunc('hour', s.post_timestamp) AS window_hour,
+           count(*) AS post_count, avg(s.sentiment_score) AS avg_sentiment_score
+    FROM staged s JOIN kw ON s.market_id = kw.market_id
+    WHERE s.post_timestamp IS NOT NULL
+      AND strpos(' ' || lower(s.text) || ' ', ' ' || kw.keyword || ' ') > 0
+    GROUP BY 1, 2, 3)
+SELECT h.market_id, h.keyword, h.window_hour, h.post_count, h.avg_sentiment_score,
+       i.implied_value, i.implied_normalized
+FROM hourly h LEFT JOIN iv i ON h.market_id = i.event_ticker AND h.window_hour = i.price_hour
+"""
+
 CONTRACT_HOURLY_BARS_SQL = f"""
 SELECT market_id, {PRICE_HOUR} AS price_hour, count(*) AS quotes,
        first(yes_bid ORDER BY "timestamp" ASC, yes_bid ASC) AS open_bid,

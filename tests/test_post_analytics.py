@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (pa.keyword_daily_counts_report, sql.KEYWORD_DAILY_COUNTS_SQL),
+    (pa.watchlist_keyword_pruning_report, sql.WATCHLIST_KEYWORD_PRUNING_SQL),
     (pa.score_histogram_report, sql.SCORE_HISTOGRAM_SQL),
     (pa.rolling_24h_sentiment_report, sql.ROLLING_24H_SENTIMENT_SQL),
     (pa.trailing_anomaly_flags_report, sql.TRAILING_ANOMALY_FLAGS_SQL),
@@ -79,3 +80,24 @@ def test_robust_flags_match_brute_force_rounds(spark, scale):
     for key, (avg, rnd, z) in want.items():
         assert got[key][0] == pytest.approx(avg) and got[key][1] == rnd
         assert got[key][2] == pytest.approx(z, rel=1e-9)
+
+
+def test_keyword_pruning_merges_repeated_markets_and_counts_sole_matches(spark):
+    # Made-up posts and a watchlist that lists one market twice.
+    staged = spark.createDataFrame(
+        [("p1", "M1", "the rate cut odds rose"), ("p2", "M1", "a fed cut today"),
+         ("p3", "M1", "nothing here"), ("p4", "M2", "rate cut"), ("p5", None, "rate cut")],
+        "post_id string, market_id string, text string")
+    watchlist = spark.createDataFrame(
+        [("M1", ["rate cut", "rate cut odds"]), ("M1", ["fed cut", "rate cut"]),
+         ("M2", ["rate cut", "never seen"]), (None, ["rate cut"])],
+        "market_id string, keywords array<string>")
+    got = {(r.market_id, r.keyword): (r.matched_posts, r.sole_matches, r.redundant)
+           for r in pa.watchlist_keyword_pruning(staged, watchlist).collect()}
+    assert got == {
+        ("M1", "rate cut"): (1, 0, True),
+        ("M1", "rate cut odds"): (1, 0, True),
+        ("M1", "fed cut"): (1, 1, False),
+        ("M2", "rate cut"): (1, 1, False),
+        ("M2", "never seen"): (0, 0, True),
+    }

@@ -18,6 +18,7 @@ CASES = [
     (pr.sentiment_vs_latest_price_report, sql.SENTIMENT_VS_LATEST_PRICE_SQL),
     (pr.sentiment_price_lead_lag_report, sql.SENTIMENT_PRICE_LEAD_LAG_SQL),
     (pr.subreddit_lead_lag_report, sql.SUBREDDIT_LEAD_LAG_SQL),
+    (pr.keyword_sentiment_vs_price_report, sql.KEYWORD_SENTIMENT_VS_PRICE_SQL),
     (pr.contract_hourly_bars_report, sql.CONTRACT_HOURLY_BARS_SQL),
     (pr.contract_spread_anomalies_report, sql.CONTRACT_SPREAD_ANOMALIES_SQL),
     (pr.price_gaps_report, sql.PRICE_GAPS_SQL),
