@@ -9,6 +9,8 @@ which are pre-aggregated, so a window partition holds hours, never posts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,12 +137,13 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
 
     Rows never move between rounds; only each market's list of round
     statistics (mean, deviation) grows.  The rows a round leaves open in a
-    market always form one value range, so every round is one aggregate
-    over the cached hourly rows (written once to the shared checkpoint
-    folder) joined with a small, freshly built table of each moving
-    market's range and latest statistics; a final pass gives each row its
-    first flagging round.  Plans do not grow with the rounds, and markets
-    that stopped flagging drop out of later rounds.
+    market always form one value range.  One aggregate gives round 1; then
+    each job bins every moving market's open rows by the last round's
+    z-score (count, mean, spread, lowest and highest value per bin, at most
+    ``MAX_BIN_ROWS`` bins in all) and the driver plays rounds over the bins
+    until a cut-off falls inside a bin, which the next job resolves.  A final
+    pass gives each row its first flagging round.  Plans do not grow with
+    the rounds, and markets that stopped flagging drop out of later jobs.
     """
     keys = ["market_id", "subreddit", "window_hour", "avg_sentiment_score"]
     rows = freeze(hourly.filter(F.col("market_id").isNotNull()).select(*keys),
@@ -161,37 +164,57 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
     # values are checked first, since NaN breaks that ordering.
     state: dict[str, tuple[float, float, float | None, float | None]] = {}
     open_counts: dict[str, int] = {}
+    last_round: dict[str, int] = {}
     if not rows.filter(~_is_finite(value)).isEmpty():
         return _robust_flags_persisted(rows, keys, threshold, max_rounds)
-    # The rows are read by every round: keep them cached (spilling to disk);
+    # The rows are read by every job: keep them cached (spilling to disk);
     # a lost block is re-read from the frozen Parquet copy.
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     spark = rows.sparkSession
-    for round_no in range(1, max_rounds + 1):
-        scope = cached
-        if state:
-            # Only markets whose previous round flagged rows are aggregated
-            # again: the inner join drops the settled ones.
-            params = spark.createDataFrame([(m, *v) for m, v in state.items()], ROUND_STATE,
-                                           verifySchema=False)
-            flagged = F.coalesce(abs_z_score(value, F.col("_mean"), F.col("_std")) > threshold,
-                                 F.lit(False))
-            scope = (cached.join(F.broadcast(params), "market_id")
-                     .filter(value.between(F.col("_lo"), F.col("_hi")) & ~flagged))
-        stats = (scope.groupBy("market_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-                      F.stddev_samp(value).alias("std"), F.min(value).alias("lo"),
-                      F.max(value).alias("hi"))).collect()
-        moved: dict[str, tuple[float, float, float | None, float | None]] = {}
-        for r in stats:
-            if open_counts.get(r.market_id) == r.n:
-                continue  # the previous round flagged nothing in this market
+    first = (cached.groupBy("market_id")
+             .agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
+                  F.stddev_samp(value).alias("std"), F.min(value).alias("lo"),
+                  F.max(value).alias("hi"))).collect()
+    for r in first:
+        history[r.market_id] = [(1, r.mean, r.std)]
+        if r.n and r.std:
+            state[r.market_id] = (r.lo, r.hi, r.mean, r.std)
             open_counts[r.market_id] = r.n
-            moved[r.market_id] = (r.lo, r.hi, r.mean, r.std)
-            history.setdefault(r.market_id, []).append((round_no, r.mean, r.std))
-        if not moved:
-            break
-        state = moved
+    last_round = {m: 1 for m in state}
+    while state:
+        # One job bins each moving market's open rows by value; the driver
+        # then plays as many rounds as the bins decide on their own.
+        bins = max(2, min(MAX_BINS, MAX_BIN_ROWS // len(state)))
+        params = spark.createDataFrame([(m, *v) for m, v in state.items()], ROUND_STATE,
+                                       verifySchema=False)
+        lo, hi, mean, std = (F.col(c) for c in ("_lo", "_hi", "_mean", "_std"))
+        flagged = F.coalesce(abs_z_score(value, mean, std) > threshold, F.lit(False))
+        # Bins on the scale of the last round's z-score: open rows have
+        # |z| <= threshold, split evenly into ``bins`` slots by sign and |z|.
+        half = bins // 2
+        u = F.least(F.lit(1.0), F.abs(value - mean) / std / F.lit(threshold))
+        step = F.least(F.lit(half - 1), F.floor(u * half).cast("int"))
+        slot = F.when(value < mean, -1 - step).otherwise(step)
+        binned = (cached.join(F.broadcast(params), "market_id")
+                  .filter(value.between(lo, hi) & ~flagged)
+                  .groupBy("market_id", slot.alias("slot"))
+                  .agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
+                       F.var_pop(value).alias("var"), F.min(value).alias("lo"),
+                       F.max(value).alias("hi"))).collect()
+        per_market: dict[str, list] = {}
+        for r in binned:
+            per_market.setdefault(r.market_id, []).append(
+                (r.slot, r.n, r.mean, r.var * r.n, r.lo, r.hi))
+        moving: dict[str, tuple[float, float, float | None, float | None]] = {}
+        for market, parts in per_market.items():
+            outcome = _play_rounds(sorted(parts), open_counts[market], last_round[market],
+                                   max_rounds, threshold, history[market])
+            if outcome is not None:
+                resume, n_open, round_no = outcome
+                moving[market] = resume
+                open_counts[market] = n_open
+                last_round[market] = round_no
+        state = moving
     cached.unpersist()
     hits = flagged_by(F.col("rounds"))
     first = F.element_at(hits, 1)
@@ -201,6 +224,63 @@ def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD
                     abs_z_score(value, first["mean"], first["std"]).alias("z_score")))
 
 
+# Value bins per moving market and job; the bins a job returns stay below
+# MAX_BIN_ROWS in all, however many markets are still moving.
+MAX_BINS = 256
+MAX_BIN_ROWS = 200_000
+
+
+def _merged(parts: list) -> tuple[int, float | None, float | None]:
+    """Count, mean and sample deviation of bins ``(slot, n, mean, m2, lo, hi)``
+    (pairwise merge of count, mean and sum of squared deviations)."""
+    n, mean, m2 = 0, 0.0, 0.0
+    for _, bn, bmean, bm2, _, _ in parts:
+        total = n + bn
+        delta = bmean - mean
+        mean += delta * bn / total
+        m2 += bm2 + delta * delta * n * bn / total
+        n = total
+    if n == 0:
+        return 0, None, None
+    return n, mean, (math.sqrt(m2 / (n - 1)) if n > 1 else None)
+
+
+def _play_rounds(parts: list, n_before: int, round_no: int, max_rounds: int,
+                 threshold: float, history: list) -> tuple | None:
+    """Play rounds of one market over its value bins (sorted by slot).
+
+    ``parts`` hold the rows left open after round ``round_no``, whose open
+    count was ``n_before``.  A bin is settled for a round when its lowest
+    and highest values agree on being flagged: |x - mean| / std grows away
+    from the mean on each side, so every value between them agrees too.
+    Returns ``None`` when the market stops flagging, else the state to
+    resume from (open value range, the last round's mean and deviation),
+    the open count before that round's flags and its number, for the next
+    job to bin the rows that round leaves open.
+    """
+    def flags(x: float, mean: float, std: float) -> bool:
+        return abs(x - mean) / std > threshold
+
+    while True:
+        n = sum(p[1] for p in parts)
+        if n == n_before or round_no >= max_rounds:
+            return None  # the previous round flagged nothing
+        round_no += 1
+        _, mean, std = _merged(parts)
+        history.append((round_no, mean, std))
+        if not std:
+            return None  # a 0 or missing deviation flags nothing
+        kept = []
+        for part in parts:
+            low, high = flags(part[4], mean, std), flags(part[5], mean, std)
+            if low != high or (low and part[4] < mean < part[5]):
+                return ((min(p[4] for p in parts), max(p[5] for p in parts), mean, std),
+                        n, round_no)
+            if not low:
+                kept.append(part)
+        n_before, parts = n, kept
+
+
 def _with_round_params(rows: DataFrame, history: dict) -> DataFrame:
     """Attach ``rounds``: the market's list of round statistics (NULL when
     none).  The table has one row per market, checked small by the caller,

@@ -39,15 +39,21 @@ def test_matches_reference_sql(spark, scale, job, query):
 
 
 def brute_robust_flags(root: str, threshold: float = 2.0) -> dict:
-    import statistics
-
     from moodtick.plans.marts_sql import HOURLY_SENTIMENT_SQL
     from tests.oracle import duckdb_rows
 
     _, hourly = duckdb_rows(HOURLY_SENTIMENT_SQL, root)
+    return brute_robust_flags_of([(market, sub, hour, avg)
+                                  for market, sub, hour, _, avg, *_ in hourly], threshold)
+
+
+def brute_robust_flags_of(hourly: list, threshold: float = 2.0) -> dict:
+    """Rounds played row by row over ``(market, subreddit, hour, value)``."""
+    import statistics
+
     per_market = {}
-    for market, sub, hour, _, avg, *_ in hourly:
-        if market is not None:
+    for market, sub, hour, avg in hourly:
+        if market is not None and avg is not None:
             per_market.setdefault(market, []).append((sub, hour, avg))
     flags = {}
     for market, rows in per_market.items():
@@ -82,6 +88,40 @@ def test_robust_flags_match_brute_force_rounds(spark, scale):
         assert got[key][2] == pytest.approx(z, rel=1e-9)
 
 
+def test_robust_flags_many_rounds_ties_and_degenerate_markets(spark):
+    import datetime
+    import random
+
+    from moodtick.operators import anomalies
+
+    # Made-up hourly rows: a market whose geometric tail is peeled off one
+    # row per round, a noisy market with repeated values, a constant market,
+    # a single-row market and a row without a value.
+    rng = random.Random(7)
+    base = datetime.datetime(2024, 1, 1)
+    rows = []
+    def add(market, values):
+        for i, v in enumerate(values):
+            rows.append((market, f"s{i % 3}", base + datetime.timedelta(hours=i), v))
+    add("tail", [0.0] * 40 + [1.5 ** k for k in range(1, 30)])
+    add("noisy", [round(rng.gauss(0, 1), 1) for _ in range(500)] + [9.0, 9.0, -7.5])
+    add("flat", [0.25] * 30)
+    add("single", [3.0])
+    add("gap", [None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 50.0])
+    hourly = spark.createDataFrame(
+        rows, "market_id string, subreddit string, window_hour timestamp_ntz, "
+              "avg_sentiment_score double")
+    want = brute_robust_flags_of(rows)
+    got = {(r.market_id, r.subreddit, r.window_hour): (r.avg_sentiment_score, r.flag_round,
+                                                       r.z_score)
+           for r in anomalies.robust_anomaly_flags(hourly).collect()}
+    assert max(rnd for _, rnd, _ in want.values()) >= 8
+    assert set(got) == set(want)
+    for key, (avg, rnd, z) in want.items():
+        assert got[key][0] == avg and got[key][1] == rnd
+        assert got[key][2] == pytest.approx(z, rel=1e-9)
+
+
 def test_keyword_pruning_merges_repeated_markets_and_counts_sole_matches(spark):
     # Made-up posts and a watchlist that lists one market twice.
     staged = spark.createDataFrame(
