@@ -182,6 +182,48 @@ def subreddit_lead_lag(hourly: DataFrame, implied: DataFrame, max_lag: int = 24)
                              ["market_id", "subreddit", "lag_hours"])
 
 
+# Changes at most this large count as no move (summation noise, not a trend).
+MOVE_EPSILON = 1e-9
+
+
+def sentiment_price_divergence(market_hours: DataFrame, implied: DataFrame) -> DataFrame:
+    """Per event and hour, the hour-over-hour change of the event's mean post
+    sentiment beside the change of its implied value; ``diverging`` marks
+    hours where the two move in opposite directions, the hours where the
+    crowd's mood and the market's price disagree.  A change counts as a move
+    only beyond ``MOVE_EPSILON``: both sides are differences of sums, whose
+    last bits depend on summation order, so an unchanged value must not
+    read as a tiny move.
+
+    Only hours with posts and prices in both the hour and the hour before
+    are reported.  The previous hour is found by an equi-join on (event,
+    hour) rather than a window over each event, so a heavily discussed
+    event spreads over many tasks; both sides hold one row per event and
+    hour, never posts.
+    """
+    def moves(df: DataFrame, key: str, hour: str, value: str, name: str,
+              extra: list[str]) -> DataFrame:
+        now = df.filter(F.col(key).isNotNull() & F.col(hour).isNotNull()).select(
+            F.col(key).alias("market_id"), F.col(hour).alias("window_hour"),
+            F.col(value).alias("_now"), *extra)
+        before = now.select("market_id",
+                            (F.col("window_hour") + F.expr("INTERVAL 1 HOUR")).alias("window_hour"),
+                            F.col("_now").alias("_before"))
+        return now.join(before, ["market_id", "window_hour"]).select(
+            "market_id", "window_hour", *extra, (F.col("_now") - F.col("_before")).alias(name))
+
+    sentiment = moves(market_hours, "market_id", "window_hour", "avg_sentiment_score",
+                      "sentiment_change", ["post_count"])
+    price = moves(implied, "event_ticker", "price_hour", "implied_value",
+                  "implied_value_change", [])
+    def direction(c: str) -> F.Column:
+        return F.when(F.abs(F.col(c)) > MOVE_EPSILON, F.signum(c)).otherwise(F.lit(0.0))
+    opposite = direction("sentiment_change") * direction("implied_value_change") < 0
+    return (sentiment.join(price, ["market_id", "window_hour"])
+            .select("market_id", "window_hour", "post_count", "sentiment_change",
+                    "implied_value_change", F.coalesce(opposite, F.lit(False)).alias("diverging")))
+
+
 def sentiment_price_regression(staged: DataFrame, implied: DataFrame,
                                event: str = FLAGSHIP_EVENT) -> DataFrame:
     """Least-squares fit of next hour's implied-value move on this hour's
@@ -302,6 +344,11 @@ def keyword_sentiment_vs_price_report(spark: SparkSession, root: str) -> DataFra
                                       implied_value_by_event_of(spark, root))
 
 
+def sentiment_price_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_price_divergence(aggregates.market_hours(staged_posts_of(spark, root)),
+                                      implied_value_by_event_of(spark, root))
+
+
 def sentiment_price_regression_report(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_price_regression(staged_posts_of(spark, root),
                                       implied_value_by_event_of(spark, root))

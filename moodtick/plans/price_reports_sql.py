@@ -2,6 +2,7 @@
 
 from moodtick.plans.marts import FLAGSHIP_EVENT
 from moodtick.plans.marts_sql import DAILY_SUMMARY_SQL, HOURLY_SENTIMENT_SQL, STAGED_POSTS_SQL
+from moodtick.plans.post_analytics_sql import MARKET_HOURS_SQL
 
 PRICE_HOUR = "date_trunc('hour', make_timestamp(CAST(round(\"timestamp\") AS BIGINT) * 1000000))"
 
@@ -173,3 +174,19 @@ LEFT JOIN posts ON posts.market_id = w.market_id
 LEFT JOIN contracts ON contracts.event_ticker = w.market_id
 LEFT JOIN quotes ON quotes.event_ticker = w.market_id
 """
+
+SENTIMENT_PRICE_DIVERGENCE_SQL = f"""
+WITH mh AS ({MARKET_HOURS_SQL}), iv AS ({IMPLIED_VALUE_BY_EVENT_SQL}),
+s AS (SELECT a.market_id, a.window_hour, a.post_count,
+             a.avg_sentiment_score - b.avg_sentiment_score AS sentiment_change
+      FROM mh a JOIN mh b ON a.market_id = b.market_id
+                         AND b.window_hour = a.window_hour - INTERVAL 1 HOUR),
+p AS (SELECT a.event_ticker, a.price_hour, a.implied_value - b.implied_value AS implied_value_change
+      FROM iv a JOIN iv b ON a.event_ticker = b.event_ticker
+                         AND b.price_hour = a.price_hour - INTERVAL 1 HOUR)
+SELECT s.market_id, s.window_hour, s.post_count, s.sentiment_change, p.implied_value_change,
+       coalesce(CASE WHEN abs(s.sentiment_change) > 1e-9 THEN sign(s.sentiment_change) ELSE 0 END
+                * CASE WHEN abs(p.implied_value_change) > 1e-9 THEN sign(p.implied_value_change)
+                       ELSE 0 END < 0, false) AS diverging
+FROM s JOIN p ON s.market_id = p.event_ticker AND s.window_hour = p.price_hour
+"""

@@ -24,6 +24,7 @@ CASES = [
     (pr.price_gaps_report, sql.PRICE_GAPS_SQL),
     (pr.daily_sentiment_price_report, sql.DAILY_SENTIMENT_PRICE_SQL),
     (pr.market_coverage_report, sql.MARKET_COVERAGE_SQL),
+    (pr.sentiment_price_divergence_report, sql.SENTIMENT_PRICE_DIVERGENCE_SQL),
 ]
 
 
@@ -61,3 +62,27 @@ def test_regression_matches_least_squares(spark, scale):
     for got_value, want in zip([row.intercept, row.coef_sentiment, row.coef_log_posts, row.r2],
                                [coef[0], coef[1], coef[2], r2]):
         assert math.isclose(got_value, want, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_divergence_needs_both_hours_and_real_moves(spark):
+    import datetime
+
+    # Made-up event hours: E1 has four consecutive hours and a gap, E2 has
+    # prices only.
+    t = [datetime.datetime(2024, 3, 1, h) for h in range(8)]
+    market_hours = spark.createDataFrame(
+        [("E1", t[0], 0.10, 3), ("E1", t[1], 0.30, 2), ("E1", t[2], 0.10, 1),
+         ("E1", t[3], 0.10 + 1e-12, 4), ("E1", t[4], None, 1), ("E1", t[6], 0.5, 2)],
+        "market_id string, window_hour timestamp_ntz, avg_sentiment_score double, "
+        "post_count long")
+    implied = spark.createDataFrame(
+        [("E1", t[0], 2.0), ("E1", t[1], 1.5), ("E1", t[2], 1.0), ("E1", t[3], 2.0),
+         ("E1", t[4], 3.0), ("E1", t[5], 3.0), ("E1", t[6], 1.0), ("E2", t[0], 1.0),
+         ("E2", t[1], 2.0)],
+        "event_ticker string, price_hour timestamp_ntz, implied_value double")
+    got = {r.window_hour: (r.post_count, r.diverging)
+           for r in pr.sentiment_price_divergence(market_hours, implied).collect()}
+    # Hour 1: sentiment up, price down.  Hour 2: both down.  Hour 3: sentiment
+    # flat within noise.  Hour 4: no sentiment.  Hours 5 and 6 lack a
+    # previous hour of posts.
+    assert got == {t[1]: (2, True), t[2]: (1, False), t[3]: (4, False), t[4]: (1, False)}
