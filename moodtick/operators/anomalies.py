@@ -261,6 +261,10 @@ def _play_rounds(parts: list, n_before: int, round_no: int, max_rounds: int,
     def flags(x: float, mean: float, std: float) -> bool:
         return abs(x - mean) / std > threshold
 
+    # A bin of two rows is known exactly: its lowest and highest value.
+    parts = [q for p in parts
+             for q in ([(p[0], 1, p[4], 0.0, p[4], p[4]), (p[0], 1, p[5], 0.0, p[5], p[5])]
+                       if p[1] == 2 else [p])]
     while True:
         n = sum(p[1] for p in parts)
         if n == n_before or round_no >= max_rounds:
