@@ -11,7 +11,6 @@ with the input, so the memory of a task does not.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +37,9 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
 
-def cut(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's part of sorted keys begins; one more entry closes the last."""
-    return np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1, dtype=np.uint64))
+def cut(owners: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's part begins in ascending bucket numbers, and the end."""
+    return np.searchsorted(owners, np.arange(buckets + 1, dtype=np.uint64))
 
 
 def pack_bits(flags: np.ndarray) -> bytes:
@@ -51,5 +50,8 @@ def unpack_bits(packed: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)
 
 
-def column(table: pa.Table, name: str) -> list:
-    return table.column(name).to_pylist()
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values

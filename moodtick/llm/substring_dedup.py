@@ -40,9 +40,9 @@ def _questions(chunk: int, keys: np.ndarray, asked: np.ndarray | None, buckets:
     """One row per bucket with the chunk's distinct keys, whether the chunk holds
     a key twice, and whether it wants an answer (``asked``: those keys; null: all)."""
     distinct, counts = np.unique(keys, return_counts=True)
-    wanted = np.ones(len(distinct), bool) if asked is None else np.isin(distinct, asked)
+    wanted = np.ones(len(distinct), bool) if asked is None else chunks.among(distinct, np.unique(asked))
     owner = distinct >> np.uint64(32) if kind is np.uint32 else chunks.bucket_of(distinct, buckets)
-    bounds = np.searchsorted(owner, np.arange(buckets + 1, dtype=np.uint64))
+    bounds = chunks.cut(owner, buckets)
     rows = [b for b in range(buckets) if bounds[b] < bounds[b + 1]]
     parts = [slice(bounds[b], bounds[b + 1]) for b in rows]
     return pa.table({
@@ -63,7 +63,7 @@ def _answer(width: int, kind: type):
         twice = [k[chunks.unpack_bits(r["twice"], len(k))] for k, r in zip(keys, rows)]
         ordered = np.sort(np.concatenate(keys))
         repeated = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *twice]))
-        bits = [chunks.pack_bits(np.isin(k[chunks.unpack_bits(r["asked"], len(k))], repeated))
+        bits = [chunks.pack_bits(chunks.among(k[chunks.unpack_bits(r["asked"], len(k))], repeated))
                 for k, r in zip(keys, rows)]
         return pa.table({
             "bucket": table.column("bucket").cast(pa.int32()),
@@ -79,7 +79,7 @@ def _told(answers: pa.Table, width: int, keys: np.ndarray, buckets: int, short:
     """The asked keys that the buckets found repeated, from their bits in key order."""
     distinct = np.unique(keys)
     owner = distinct >> np.uint64(32) if short else chunks.bucket_of(distinct, buckets)
-    bounds = np.searchsorted(owner, np.arange(buckets + 1, dtype=np.uint64))
+    bounds = chunks.cut(owner, buckets)
     flags = np.zeros(len(distinct), bool)
     for row in answers.to_pylist():
         if row["width"] == width:
@@ -93,7 +93,8 @@ def _candidates(words: Words, answers: pa.Table, window: int, buckets: int) -> t
     size = (window + 1) // 2
     blocks, _, reference = _blocks(words, window)
     keys = _short_keys(blocks, buckets)
-    hit = reference & np.isin(keys, _told(answers, size, keys[reference], buckets, short=True))
+    hit = reference.copy()
+    hit[reference] = chunks.among(keys[reference], _told(answers, size, keys[reference], buckets, short=True))
     block_of = np.arange(len(keys)) + (-words.places()) % size
     inside = np.flatnonzero(whole_windows(words, window))
     inside = inside[hit[block_of[inside]]]
@@ -130,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = hash_words(table.column("text"))
         places, hashes = _candidates(words, answers, window, buckets)
-        places = places[np.isin(hashes, _told(answers, window, hashes, buckets, short=False))]
+        places = places[chunks.among(hashes, _told(answers, window, hashes, buckets, short=False))]
         edges = np.zeros(len(words.hashes) + window + 1, np.int32)
         edges[places] += 1
         edges[places + window] -= 1
