@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtick.llm.decontamination import benchmark_matches
+from moodtick.llm.ngram_join import similar_documents
 from moodtick.llm.substring_dedup import remove_repeated_passages
 
 
@@ -21,3 +23,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     kept = remove_repeated_passages(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near-duplicates and its number of similar documents."""
+    return similar_documents(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per document and benchmark item that it holds, with the best window."""
+    docs = _table(spark, root, "documents")
+    held = benchmark_matches(docs["text"], _table(spark, root, "benchmark"))
+    return docs.select("doc_id", F.inline(held))

@@ -8,12 +8,14 @@ loops over words in Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 20
+PART_BYTES = 4 << 20
 
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -58,6 +60,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def parts(column: pa.Array | pa.ChunkedArray, size: int = PART_BYTES) -> Iterator[slice]:
+    """Cut a string column into row ranges of about ``size`` bytes of text."""
+    _, offsets = text_bytes(column)
+    low, rows = 0, len(offsets) - 1
+    while low < rows:
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
+        yield slice(low, high)
+        low = high
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = values ^ (values >> np.uint64(30))
