@@ -6,18 +6,27 @@ returns the operator's full result, reduced to ids, numbers and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.llm.decontamination import benchmark_matches
+from moodtick.llm.language_id import train_language_model
 from moodtick.llm.ngram_join import similar_documents
 from moodtick.llm.substring_dedup import remove_repeated_passages
+from moodtick.llm.toxicity import labelled_texts, train_toxicity
+
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 35-word windows that repeat."""
     kept = remove_repeated_passages(_table(spark, root, "documents"))
@@ -35,3 +44,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     held = benchmark_matches(docs["text"], _table(spark, root, "benchmark"))
     return docs.select("doc_id", F.inline(held))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fold."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = train_toxicity(labelled_texts(docs, labels.where(_fold(4) != 2)))
+    scored = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+                         model.score(docs["text"]).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the languages outside the held-out fold."""
+    docs = _table(spark, root, "documents")
+    model = train_language_model(docs.where(_fold(5) != 0))
+    found = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+                        model.predict(docs["text"]).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
