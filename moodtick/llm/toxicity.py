@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtick.llm.logistic import fit_logistic
 from moodtick.llm.sampling import bounded_sample
 from moodtick.llm.words import parts, text_bytes
 from moodtick.session import freeze
@@ -72,26 +73,6 @@ def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
                    for k in (0, 1))
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float, rounds: int = 25) -> np.ndarray:
-    """Weights and, last, the intercept of a ridge logistic regression, by Newton steps.
-
-    ``labels`` may be probabilities.  The intercept is penalised only a little.
-    """
-    inputs = np.column_stack([inputs, np.ones(len(inputs), inputs.dtype)])
-    ridge = np.full(inputs.shape[1], penalty)
-    ridge[-1] = 1e-3
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        spread = np.maximum(chance * (1 - chance), 1e-6).astype(inputs.dtype)
-        gradient = inputs.T @ (chance - labels) + ridge * weights
-        step = np.linalg.solve((inputs * spread[:, None]).T @ inputs + np.diag(ridge), gradient)
-        weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-4:
-            break
-    return weights
-
-
 class ToxicityModel:
     """Scores texts from 0 to 1; build it with ``train_toxicity``."""
 
