@@ -10,12 +10,14 @@ input; documents find their places by their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ WINDOW = 1024
 END_ID = 0
 RANKED_ROWS = 100_000
 ITERATIONS = 400
+# Short endings, words, numbers and signs with a space before them, and white space.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def load_tokenizer(definition: str) -> tiktoken.Encoding:
+    """A byte-level BPE of the tokenizers library, run by tiktoken.
+
+    Both give the same ids, the latter several times faster.  The split rule is that
+    of the ``ByteLevel`` pre-tokenizer, and token numbers follow the order of merges.
+    """
+    parts = json.loads(definition)
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _pieces(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
@@ -34,16 +53,13 @@ def _pieces(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = load_tokenizer(definition)
         for batch in batches:
-            for part in parts(batch.column("text"), 1 << 20):
-                texts = batch.column("text")[part.start:part.stop].fill_null("").to_pylist()
+            for part in parts(batch.column("text")):
                 rows = []
-                for row, found in enumerate(tokenizer.encode_batch_fast(texts, add_special_tokens=False), part.start):
-                    ids = np.array([*found.ids, END_ID], "<u4")
+                for row in range(part.start, part.stop):
+                    text = batch.column("text")[row].as_py() or ""
+                    ids = np.array([*tokenizer.encode(text, allowed_special="all"), END_ID], "<u4")
                     rows += [(row, low, min(window, len(ids) - low), zlib.crc32(ids[low:low + window]), len(ids))
                              for low in range(0, len(ids), window)]
                 row, *numbers = np.array(rows, np.int64).T

@@ -51,3 +51,13 @@ def test_least_squares_reproduces_an_exact_mix():
     histogram = np.zeros(101, np.int64)
     histogram[[30, 70]], histogram[[20, 40]] = 500, (300, 600)
     assert sum(count for _, count in packing.plan_sequences(histogram)) == 800
+
+
+def test_fast_tokenizer_gives_the_same_ids():
+    rng = random.Random(8)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    slow, fast = Tokenizer.from_file(path), packing.load_tokenizer(open(path, encoding="utf-8").read())
+    pieces = ["a", "The", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "é", "日本", "😀", "12", "'s", "'ll", "!?", "<|endoftext|>", "\x00", "ß"]
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(12)))
+        assert fast.encode(text, allowed_special="all") == slow.encode(text, add_special_tokens=False).ids, repr(text)
