@@ -12,13 +12,15 @@ distinct words to buckets and get the corpus counts and classes of just those wo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.llm import chunks
-from moodtick.llm.words import Words, hash_words
+from moodtick.llm.words import Words, hash_words, parts
 from moodtick.session import freeze
 
 FREQUENT_WORDS = 400
@@ -80,10 +82,10 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
 class _Chunk:
     """The words of a chunk, with what the buckets answered about them."""
 
-    def __init__(self, table: pa.Table, buckets: int, answers: pa.Table | None = None):
+    def __init__(self, table: pa.Table | pa.RecordBatch, buckets: int, answers: pa.Table | None = None):
         self.number = table.column("chunk")[0].as_py()
         self.words: Words = hash_words(table.column("text"), lower=True)
-        self.train = table.column("train").to_numpy().astype(bool)
+        self.train = np.array(table.column("train"), bool)
         self.distinct, self.word = np.unique(self.words.hashes, return_inverse=True)
         self.bounds = chunks.cut(chunks.bucket_of(self.distinct, buckets), buckets)
         self.counts, self.classes = np.zeros(len(self.distinct), np.int64), np.full(len(self.distinct), RARE)
@@ -197,13 +199,16 @@ def score_documents(docs: DataFrame, is_training: Column, id_col: str = "doc_id"
         numbers[common] = by_hash[np.searchsorted(frequent[by_hash], own.distinct[common])]
         return numbers
 
-    def frequent_pairs(table: pa.Table) -> pa.Table:
-        own = _Chunk(table, buckets)
-        owners, word = own.tokens()
-        return _pairs(np.append(number(own, len(frequent)), len(frequent) + 1)[word], owners, own.train, len(frequent) + 1)
+    def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b[p.start:p.stop] for b in batches for p in parts(b.column("text"), chunks.CHUNK_BYTES)):
+            own = _Chunk(batch, buckets)
+            owners, word = own.tokens()
+            label = np.append(number(own, len(frequent)), len(frequent) + 1)[word]
+            yield from _pairs(label, owners, own.train, len(frequent) + 1).to_batches()
 
     pairs = np.zeros((len(frequent) + 2, len(frequent) + 2))
-    for place, found in _pair_counts(by_chunk.applyInArrow(frequent_pairs, "before long, after long, count long")).items():
+    for place, found in _pair_counts(docs.withColumn("chunk", F.lit(0)).mapInArrow(
+            frequent_pairs, "before long, after long, count long")).items():
         pairs[place] = found
     classes = exchange_clusters(pairs)
     member = np.eye(ALL_CLASSES)[np.append(classes, [RARE, END]).astype(int)]
