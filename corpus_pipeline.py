@@ -17,7 +17,7 @@ from moodtick.llm.personal_data import mask_personal_data, train_span_model
 from moodtick.llm.toxicity import labelled_texts, train_toxicity
 from moodtick.session import freeze
 
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents whose toxicity score stays below ``TOXIC_FROM``."""
     model = train_toxicity(labelled_texts(docs, _table(spark, root, "labels")))
     return docs.where(model.score(docs["text"]) < TOXIC_FROM)
 

@@ -200,7 +200,7 @@ def score_documents(docs: DataFrame, is_training: Column, id_col: str = "doc_id"
         return numbers
 
     def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b[p.start:p.stop] for b in batches for p in parts(b.column("text"), chunks.CHUNK_BYTES)):
+        for batch in (b[p.start:p.stop] for b in batches for p in parts(b.column("text"), chunks.CHUNK_BYTES // 2)):
             own = _Chunk(batch, buckets)
             owners, word = own.tokens()
             label = np.append(number(own, len(frequent)), len(frequent) + 1)[word]

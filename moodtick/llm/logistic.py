@@ -16,11 +16,11 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float,
     ridge[-1] = 1e-3
     weights = np.zeros(inputs.shape[1])
     for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights.astype(inputs.dtype), -30, 30)))
         spread = (counts * np.maximum(chance * (1 - chance), 1e-6)).astype(inputs.dtype)
-        gradient = inputs.T @ (counts * (chance - labels)) + ridge * weights
+        gradient = inputs.T @ (counts * (chance - labels)).astype(inputs.dtype) + ridge * weights
         step = np.linalg.solve((inputs * spread[:, None]).T @ inputs + np.diag(ridge), gradient)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return weights

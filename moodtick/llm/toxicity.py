@@ -28,9 +28,8 @@ LEAST_EVIDENCE = 8.0
 PENALTY = 3.0
 
 
-def text_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each text's distinct n-grams, those of ``wanted`` only if given."""
-    raw, offsets = text_bytes(column)
+def _hashes(raw: np.ndarray) -> list[np.ndarray]:
+    """For each n-gram length, the hash of the n-gram at every byte of lower-cased text."""
     padded = np.zeros(len(raw) + 8, np.uint8)
     padded[:len(raw)] = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
     runs = np.ndarray(len(raw), np.dtype("<u8"), padded.data, strides=(1,))
@@ -39,8 +38,16 @@ def text_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
         grams = (runs << np.uint64(64 - 8 * size)) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(32)
         grams *= np.uint64(0xD6E8FEB86659FD93)
-        hashes = (grams >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        places = np.arange(len(raw)) if wanted is None else np.flatnonzero(wanted[hashes])
+        found.append((grams >> np.uint64(64 - HASH_BITS)).astype(np.int32))
+    return found
+
+
+def wanted_ngrams(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the distinct n-grams of each text that are wanted."""
+    raw, offsets = text_bytes(column)
+    found = []
+    for size, hashes in zip(NGRAM_BYTES, _hashes(raw)):
+        places = np.flatnonzero(wanted[hashes])
         owners = np.searchsorted(offsets, places, side="right") - 1
         whole = places + size <= offsets[owners + 1]
         found.append(owners[whole] << HASH_BITS | hashes[places[whole]])
@@ -51,14 +58,18 @@ def text_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per task: in how many toxic and clean texts each n-gram occurs."""
     counts, texts = np.zeros((2, 1 << HASH_BITS), np.int32), np.zeros(2, np.int64)
+    last = np.zeros(1 << HASH_BITS, np.int32)
     for batch in batches:
         labels = batch.column("label").to_numpy()
         texts += np.bincount(labels, minlength=2)
         for part in parts(batch.column("text")):
-            owners, hashes = text_ngrams(batch.column("text")[part.start:part.stop])
-            for label in (0, 1):
-                own = hashes[labels[part][owners] == label]
-                counts[label] += np.bincount(own, minlength=1 << HASH_BITS).astype(np.int32)
+            raw, offsets = text_bytes(batch.column("text")[part.start:part.stop])
+            hashes = _hashes(raw)
+            for label, low, high in zip(labels[part], offsets[:-1], offsets[1:]):
+                own = np.concatenate([h[low:max(low, high - size + 1)] for size, h in zip(NGRAM_BYTES, hashes)])
+                order = np.arange(len(own), dtype=np.int32)
+                last[own] = order
+                counts[label, own[last[own] == order]] += 1
     yield pa.record_batch({"texts": pa.array([texts.tobytes()], pa.binary()),
                            "counts": pa.array([counts.tobytes()], pa.binary())})
 
@@ -89,7 +100,7 @@ class ToxicityModel:
         def score(column: pa.Array) -> pa.Array:
             wanted, scores = number >= 0, []
             for part in parts(column):
-                owners, hashes = text_ngrams(column[part.start:part.stop], wanted)
+                owners, hashes = wanted_ngrams(column[part.start:part.stop], wanted)
                 sums = np.bincount(owners, weights[number[hashes]], part.stop - part.start)
                 scores.append(1 / (1 + np.exp(-np.clip(sums + weights[-1], -30, 30))))
             return pa.array(np.concatenate(scores) if scores else [], pa.float64())
@@ -106,7 +117,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)").groupBy("text").agg(F.max("label").alias("label"))
-    rows = freeze(rows.repartition(COUNT_TASKS), "toxicity").coalesce(COUNT_TASKS)
+    rows = freeze(rows, "toxicity").repartition(COUNT_TASKS)
     counts, texts = np.zeros((2, 1 << HASH_BITS), np.int64), np.zeros(2, np.int64)
     for row in rows.mapInArrow(_document_counts, "texts binary, counts binary").toLocalIterator():
         counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
@@ -127,7 +138,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         for batch in batches:
             flags = np.zeros((batch.num_rows, len(features)), bool)
             for part in parts(batch.column("text")):
-                owners, hashes = text_ngrams(batch.column("text")[part.start:part.stop], wanted)
+                owners, hashes = wanted_ngrams(batch.column("text")[part.start:part.stop], wanted)
                 flags[owners + part.start, np.searchsorted(features, hashes)] = True
             yield pa.record_batch({"label": batch.column("label"), "flags": pa.array(
                 [np.packbits(f).tobytes() for f in flags], pa.binary())})

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 20
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
