@@ -184,7 +184,7 @@ def train_span_model(docs: DataFrame, text_col: str = "text") -> SpanModel:
     if not len(counts):
         return SpanModel(np.append(np.zeros(FEATURES), -1.0))
     chance = labeler_reliability(_unpack(votes, 3, LABELERS), counts)
-    return SpanModel(fit_logistic(_unpack(features, 2, FEATURES).astype(float), chance, 1.0, counts))
+    return SpanModel(fit_logistic(_unpack(features, 2, FEATURES).astype(float), chance, 1.0, counts=counts))
 
 
 def find_personal_data(text: Column, model: SpanModel) -> Column:

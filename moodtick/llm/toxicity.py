@@ -118,7 +118,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)").groupBy("text").agg(F.max("label").alias("label"))
     rows = freeze(rows, "toxicity").repartition(COUNT_TASKS)
-    counts, texts = np.zeros((2, 1 << HASH_BITS), np.int64), np.zeros(2, np.int64)
+    counts, texts = np.zeros((2, 1 << HASH_BITS), np.int32), np.zeros(2, np.int64)
     for row in rows.mapInArrow(_document_counts, "texts binary, counts binary").toLocalIterator():
         counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
         texts += np.frombuffer(row.texts, np.int64)
@@ -143,11 +143,12 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
             yield pa.record_batch({"label": batch.column("label"), "flags": pa.array(
                 [np.packbits(f).tobytes() for f in flags], pa.binary())})
 
-    found = rows.mapInArrow(present, "label int, flags binary").toArrow()
-    flags = np.array([np.unpackbits(np.frombuffer(f, np.uint8), count=len(features))
-                      for f in found.column("flags").to_pylist()], np.float32).reshape(-1, len(features))
-    labels = found.column("label").to_numpy()
-    weights = fit_logistic(flags * ratios.astype(np.float32), labels, PENALTY)
+    labels, flags = [], []
+    for row in rows.mapInArrow(present, "label int, flags binary").toLocalIterator():
+        labels.append(row.label)
+        flags.append(np.unpackbits(np.frombuffer(row.flags, np.uint8), count=len(features)))
+    inputs = np.array(flags, np.uint8).reshape(-1, len(features))
+    weights = fit_logistic(inputs, np.array(labels), PENALTY, ratios)
     return ToxicityModel(features, np.append(weights[:-1] * ratios, weights[-1]))
 
 
