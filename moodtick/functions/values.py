@@ -58,9 +58,18 @@ def z_score(x: Column, mean: Column, stddev: Column) -> Column:
     return F.try_divide(x - mean, stddev)
 
 
+def _sole_value(text: Column) -> Column:
+    """The parsed JSON value of a string that holds exactly one; NULL otherwise.
+
+    Parsing it as the only element of an array rejects text after the value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the string parses as a JSON object (NULL input gives False)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole string is one JSON object (NULL input gives False)."""
+    return F.coalesce(F.schema_of_variant(_sole_value(text)).startswith("OBJECT"), F.lit(False))
 
 
 def encode_message(*cols: Column | str) -> Column:
@@ -75,13 +84,14 @@ def decode_message(value: Column, schema: T.StructType, float32: bool = False) -
     a JSON object gives a struct of NULLs.  ``float32=True`` narrows DOUBLE
     fields to single precision first, which moves epochs by up to a minute.
     """
-    decoded = F.from_json(value.cast("string"), schema)
+    text = value.cast("string")
+    parsed = _sole_value(text)
+    decoded = F.from_json(F.when(is_json_object(text), text).otherwise("{}"), schema)
     fields = []
     for field in schema.fields:
-        col = decoded[field.name]
+        is_text = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field.name}", "variant")) == "STRING"
+        col = F.when(is_text == F.lit(isinstance(field.dataType, T.StringType)), decoded[field.name])
         if float32 and isinstance(field.dataType, T.DoubleType):
             col = col.cast("float").cast("double")
         fields.append(col.alias(field.name))
-    # A non-object value already decodes to NULLs; keep the struct itself
-    # non-null so flattened rows always carry every column.
     return F.struct(*fields)

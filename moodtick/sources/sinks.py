@@ -8,7 +8,6 @@ second copy.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +17,12 @@ from pyspark.sql import types as T
 from moodtick.sources.broker import to_records
 
 MARTS_DATABASE = "marts"
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": "\"",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, on a local disk or any Hadoop file system."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether a table folder exists; a path without a scheme lies on the default file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,12 +117,15 @@ def materialize(df: DataFrame, name: str, kind: str, database: str = MARTS_DATAB
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Write a CSV folder with a header line, replacing an earlier export;
-    returns the data rows written, counted while writing."""
+    returns the data rows written, counted while writing.
+
+    Nulls are written as ``\\N``, so outer spaces, quotes, line
+    breaks and empty strings survive."""
     seen = Observation("exported_rows")
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").option("header", True).csv(path)
+    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return int(seen.get.get("rows", 0))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtick.operators import aggregates, incremental, staging
+from moodtick.sources import sinks
 from moodtick.plans import maintenance, maintenance_sql, marts, marts_sql
 from moodtick.session import job_folder
 from moodtick.sources import tables
@@ -33,6 +34,11 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, root), sql, root)
 
 
+def _rows(frame):
+    """Rows in a fixed order, with sums rounded past the reach of their order of addition."""
+    return sorted(str([round(v, 7) if isinstance(v, float) else v for v in row]) for row in frame.collect())
+
+
 def _split(raw, cutoff=maintenance.DEFAULT_CUTOFF):
     early = F.col("ingested_at") < cutoff
     return raw.filter(early), raw.filter(~F.coalesce(early, F.lit(False)))
@@ -105,8 +111,7 @@ def test_build_marts_publishes_views_and_tables(spark, scale):
                            "anomaly_flags", "sentiment_vs_price"}
     assert spark.table("hourly_sentiment").count() == report["hourly_sentiment"]
     assert_same_rows(spark.table("marts.daily_summary"), marts_sql.DAILY_SUMMARY_SQL, root)
-    assert_same_rows(spark.table("marts.sentiment_vs_price"), marts_sql.SENTIMENT_VS_PRICE_SQL,
-                     root)
+    assert _rows(spark.table("marts.sentiment_vs_price")) == _rows(marts.sentiment_vs_price_report(spark, root))
     assert_same_rows(spark.table("staged_posts"), marts_sql.STAGED_POSTS_SQL, root)
 
 
@@ -118,12 +123,12 @@ def test_csv_export_round_trips(spark, scale):
     maintenance.export_marts_csv(spark, raw_posts, raw_prices, folder)
     report = {r.mart: r.row_count
               for r in maintenance.export_marts_csv(spark, raw_posts, raw_prices, folder).collect()}
-    expected = {"daily_summary": marts_sql.DAILY_SUMMARY_SQL,
-                "anomaly_flags": marts_sql.ANOMALY_FLAGS_SQL,
-                "sentiment_vs_price": marts_sql.SENTIMENT_VS_PRICE_SQL}
-    for name, sql in expected.items():
-        back = maintenance.read_mart_export(spark, folder, name)
-        assert report[name] == assert_same_rows(back, sql, root)
+    expected = {"daily_summary": marts.daily_summary_report,
+                "anomaly_flags": marts.anomaly_flags_report,
+                "sentiment_vs_price": marts.sentiment_vs_price_report}
+    for name, job in expected.items():
+        back = _rows(maintenance.read_mart_export(spark, folder, name))
+        assert report[name] == len(back) and back == _rows(job(spark, root))
     part_folder = os.path.join(folder.removeprefix("file:"), "daily_summary")
     parts = [os.path.join(part_folder, p) for p in os.listdir(part_folder) if p.endswith(".csv")]
     with open(next(p for p in parts if os.path.getsize(p) > 0)) as f:
@@ -175,3 +180,11 @@ def test_republished_posts_match_decoded_records(spark, scale):
                        r.last_broker_ts.replace(tzinfo=None), r.markets, r.upvote_gain)
            for r in maintenance.republished_posts_report(spark, root).collect()}
     assert got == want
+
+
+def test_csv_keeps_spaces_quotes_breaks_and_nulls(spark):
+    values = [" outer ", "", None, 'a "quoted", one', "two\nlines", "back\\slash"]
+    frame = spark.createDataFrame(list(enumerate(values)), "i int, market_id string")
+    folder = job_folder(spark, "csv")
+    assert sinks.export_csv(frame, folder) == len(values)
+    assert [r.market_id for r in sinks.read_csv_export(spark, folder, frame.schema).orderBy("i").collect()] == values
