@@ -84,14 +84,18 @@ def decode_message(value: Column, schema: T.StructType, float32: bool = False) -
     a JSON object gives a struct of NULLs.  ``float32=True`` narrows DOUBLE
     fields to single precision first, which moves epochs by up to a minute.
     """
-    text = value.cast("string")
-    parsed = _sole_value(text)
-    decoded = F.from_json(F.when(is_json_object(text), text).otherwise("{}"), schema)
-    fields = []
-    for field in schema.fields:
-        is_text = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field.name}", "variant")) == "STRING"
-        col = F.when(is_text == F.lit(isinstance(field.dataType, T.StringType)), decoded[field.name])
-        if float32 and isinstance(field.dataType, T.DoubleType):
-            col = col.cast("float").cast("double")
-        fields.append(col.alias(field.name))
-    return F.struct(*fields)
+
+    def decode(text: Column) -> Column:
+        parsed = _sole_value(text)
+        decoded = F.from_json(F.when(is_json_object(text), text).otherwise("{}"), schema)
+        fields = []
+        for field in schema.fields:
+            is_text = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field.name}", "variant")) == "STRING"
+            col = F.when(is_text == F.lit(isinstance(field.dataType, T.StringType)), decoded[field.name])
+            if float32 and isinstance(field.dataType, T.DoubleType):
+                col = col.cast("float").cast("double")
+            fields.append(col.alias(field.name))
+        return F.struct(*fields)
+
+    # Built inside an array, the struct is computed once however often its fields are used.
+    return F.element_at(F.transform(F.array(value.cast("string")), decode), 1)
