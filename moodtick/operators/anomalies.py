@@ -11,14 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodtick.functions.values import abs_z_score, z_score
-from moodtick.operators.joins import row_count_at_most
-from moodtick.session import freeze
+from moodtick.session import freeze, job_folder
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -109,132 +107,86 @@ def spread_anomaly_flags(bars: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         "z_score")
 
 
-ROUND_PARAMS = T.StructType([
-    T.StructField("market_id", T.StringType()),
-    T.StructField("rounds", T.ArrayType(T.StructType([
-        T.StructField("round", T.IntegerType()), T.StructField("mean", T.DoubleType()),
-        T.StructField("std", T.DoubleType())])))])
+# Per market, the rounds played in one step, the value range of the rows open before
+# the first of them, and, while the market still moves, the range and number of the
+# rows open before the last.
+ROUNDS = ("market_id string, from_lo double, from_hi double, "
+          "rounds array<struct<round: int, mean: double, std: double>>, "
+          "moving boolean, lo double, hi double, n long")
+# Value bins per market and step.
+BINS = 256
 
-ROUND_STATE = T.StructType([
-    T.StructField("market_id", T.StringType()), T.StructField("_lo", T.DoubleType()),
-    T.StructField("_hi", T.DoubleType()), T.StructField("_mean", T.DoubleType()),
-    T.StructField("_std", T.DoubleType())])
 
-
-def _is_finite(x: F.Column) -> F.Column:
-    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
-# The per-market round statistics travel to the executors as a broadcast
-# table; above this many markets the rounds run as a persisted loop instead.
-MAX_ROUND_MARKETS = 100_000
-
-
-def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                         max_rounds: int = 1000) -> DataFrame:
+def robust_anomaly_flags(hourly: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Iterative flags: each round recomputes every market's baseline without
     the rows flagged so far, until a round flags nothing.
 
-    Rows never move between rounds; only each market's list of round
-    statistics (mean, deviation) grows.  The rows a round leaves open in a
-    market always form one value range.  One aggregate gives round 1; then
-    each job bins every moving market's open rows by the last round's
-    z-score (count, mean, spread, lowest and highest value per bin, at most
-    ``MAX_BIN_ROWS`` bins in all) and the driver plays rounds over the bins
-    until a cut-off falls inside a bin, which the next job resolves.  A final
-    pass gives each row its first flagging round.  Plans do not grow with
-    the rounds, and markets that stopped flagging drop out of later jobs.
+    |x - mean| / deviation grows away from the mean, so the rows that a round
+    leaves open in a market always form one value range.  Each step bins every
+    moving market's open rows by the last round's z-score and plays rounds over
+    the bins, one small task per market, until a cut-off falls inside a bin,
+    which the next step resolves.  The driver only asks whether any market still
+    moves.  A final join gives each row the round that flagged it.  A market with
+    a NaN or infinite value has a NaN deviation, which flags all its rows at once.
     """
     keys = ["market_id", "subreddit", "window_hour", "avg_sentiment_score"]
     rows = freeze(hourly.filter(F.col("market_id").isNotNull()).select(*keys),
                   "robust-flags-input")
-    if not row_count_at_most(rows.select("market_id").distinct(), MAX_ROUND_MARKETS):
-        return _robust_flags_persisted(rows, keys, threshold, max_rounds)
     value = F.col("avg_sentiment_score")
-
-    def flagged_by(params: F.Column) -> F.Column:
-        return F.filter(params, lambda p: F.coalesce(
-            abs_z_score(value, p["mean"], p["std"]) > threshold, F.lit(False)))
-
-    history: dict[str, list[tuple[int, float | None, float | None]]] = {}
-    # Per market still moving, the open rows of its latest round: their
-    # value range and the round's mean and deviation.  |x - mean| / std is monotone on each
-    # side of the mean (in floating point too), so the rows a round leaves
-    # open are exactly the market's rows inside one value range; finite
-    # values are checked first, since NaN breaks that ordering.
-    state: dict[str, tuple[float, float, float | None, float | None]] = {}
-    open_counts: dict[str, int] = {}
-    last_round: dict[str, int] = {}
-    if not rows.filter(~_is_finite(value)).isEmpty():
-        return _robust_flags_persisted(rows, keys, threshold, max_rounds)
-    # The rows are read by every job: keep them cached (spilling to disk);
-    # a lost block is re-read from the frozen Parquet copy.
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     spark = rows.sparkSession
-    first = (cached.groupBy("market_id")
-             .agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
-                  F.stddev_samp(value).alias("std"), F.min(value).alias("lo"),
-                  F.max(value).alias("hi"))).collect()
-    for r in first:
-        history[r.market_id] = [(1, r.mean, r.std)]
-        if r.n and r.std:
-            state[r.market_id] = (r.lo, r.hi, r.mean, r.std)
-            open_counts[r.market_id] = r.n
-    last_round = {m: 1 for m in state}
-    while state:
-        # One job bins each moving market's open rows by value; the driver
-        # then plays as many rounds as the bins decide on their own.
-        bins = max(2, min(MAX_BINS, MAX_BIN_ROWS // len(state)))
-        params = spark.createDataFrame([(m, *v) for m, v in state.items()], ROUND_STATE,
-                                       verifySchema=False)
-        lo, hi, mean, std = (F.col(c) for c in ("_lo", "_hi", "_mean", "_std"))
-        flagged = F.coalesce(abs_z_score(value, mean, std) > threshold, F.lit(False))
-        # Bins on the scale of the last round's z-score: open rows have
-        # |z| <= threshold, split evenly into ``bins`` slots by sign and |z|.
-        half = bins // 2
-        u = F.least(F.lit(1.0), F.abs(value - mean) / std / F.lit(threshold))
-        step = F.least(F.lit(half - 1), F.floor(u * half).cast("int"))
-        slot = F.when(value < mean, -1 - step).otherwise(step)
-        binned = (cached.join(F.broadcast(params), "market_id")
-                  .filter(value.between(lo, hi) & ~flagged)
-                  .groupBy("market_id", slot.alias("slot"))
-                  .agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
-                       F.var_pop(value).alias("var"), F.min(value).alias("lo"),
-                       F.max(value).alias("hi"))).collect()
-        per_market: dict[str, list] = {}
-        for r in binned:
-            per_market.setdefault(r.market_id, []).append(
-                (r.slot, r.n, r.mean, r.var * r.n, r.lo, r.hi))
-        moving: dict[str, tuple[float, float, float | None, float | None]] = {}
-        for market, parts in per_market.items():
-            outcome = _play_rounds(sorted(parts), open_counts[market], last_round[market],
-                                   max_rounds, threshold, history[market])
-            if outcome is not None:
-                resume, n_open, round_no = outcome
-                moving[market] = resume
-                open_counts[market] = n_open
-                last_round[market] = round_no
-        state = moving
-    cached.unpersist()
-    hits = flagged_by(F.col("rounds"))
-    first = F.element_at(hits, 1)
-    return (_with_round_params(rows, history)
-            .filter(F.coalesce(F.size(hits) > 0, F.lit(False)))
-            .select(*keys, first["round"].alias("flag_round"),
-                    abs_z_score(value, first["mean"], first["std"]).alias("z_score")))
-
-
-# Value bins per moving market and job; the bins a job returns stay below
-# MAX_BIN_ROWS in all, however many markets are still moving.
-MAX_BINS = 256
-MAX_BIN_ROWS = 200_000
+    folder, step = job_folder(spark, "robust-flags-rounds"), 0
+
+    def flagged_by(played: F.Column) -> F.Column:
+        return F.coalesce(abs_z_score(value, played["mean"], played["std"]) > threshold,
+                          F.lit(False))
+
+    def play(bins: pd.DataFrame) -> pd.DataFrame:
+        return _play_rounds(bins, threshold)
+
+    lo, hi = F.min(value), F.max(value)
+    first = F.struct(F.lit(1).alias("round"), F.avg(value).alias("mean"),
+                     F.stddev_samp(value).alias("std"))
+    state = rows.groupBy("market_id").agg(
+        lo.alias("from_lo"), hi.alias("from_hi"), F.array(first).alias("rounds"),
+        F.coalesce(F.stddev_samp(value) > 0, F.lit(False)).alias("moving"),
+        lo.alias("lo"), hi.alias("hi"), F.count(value).alias("n"))
+    while True:
+        path = f"{folder}/step={step}"
+        state.write.parquet(path)
+        moving = spark.read.schema(ROUNDS).parquet(path).filter("moving")
+        if moving.isEmpty():
+            break
+        moving = moving.select("market_id", "lo", "hi", "n",
+                               F.element_at("rounds", -1).alias("last"))
+        last, half = F.col("last"), BINS // 2
+        share = F.least(F.lit(1.0), F.abs(value - last["mean"]) / last["std"] / F.lit(threshold))
+        place = F.least(F.lit(half - 1), F.floor(share * half).cast("int"))
+        slot = F.when(value < last["mean"], -1 - place).otherwise(place)
+        state = (rows.join(moving, "market_id")
+                 .filter(value.between(F.col("lo"), F.col("hi")) & ~flagged_by(last))
+                 .groupBy("market_id", F.col("n").alias("n_before"),
+                          last["round"].alias("last_round"), slot.alias("slot"))
+                 .agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
+                      (F.var_pop(value) * F.count(value)).alias("m2"),
+                      lo.alias("lo"), hi.alias("hi"))
+                 .groupBy("market_id").applyInPandas(play, ROUNDS))
+        step += 1
+    played = spark.read.schema(ROUNDS).parquet(folder).select(
+        "market_id", "from_lo", "from_hi", "rounds")
+    hit = F.try_element_at(F.filter("rounds", flagged_by), F.lit(1))
+    # Only the step that flagged a row both covers its value and has a round against it.
+    return (rows.join(played, "market_id")
+            .filter(value.between(F.col("from_lo"), F.col("from_hi")))
+            .withColumn("hit", hit).filter(F.col("hit").isNotNull())
+            .select(*keys, F.col("hit.round").alias("flag_round"),
+                    abs_z_score(value, F.col("hit.mean"), F.col("hit.std")).alias("z_score")))
 
 
 def _merged(parts: list) -> tuple[int, float | None, float | None]:
-    """Count, mean and sample deviation of bins ``(slot, n, mean, m2, lo, hi)``
+    """Count, mean and sample deviation of bins ``(n, mean, m2, lo, hi)``
     (pairwise merge of count, mean and sum of squared deviations)."""
     n, mean, m2 = 0, 0.0, 0.0
-    for _, bn, bmean, bm2, _, _ in parts:
+    for bn, bmean, bm2, _, _ in parts:
         total = n + bn
         delta = bmean - mean
         mean += delta * bn / total
@@ -245,87 +197,36 @@ def _merged(parts: list) -> tuple[int, float | None, float | None]:
     return n, mean, (math.sqrt(m2 / (n - 1)) if n > 1 else None)
 
 
-def _play_rounds(parts: list, n_before: int, round_no: int, max_rounds: int,
-                 threshold: float, history: list) -> tuple | None:
-    """Play rounds of one market over its value bins (sorted by slot).
+def _play_rounds(bins: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Play rounds of one market over the value bins of its open rows.
 
-    ``parts`` hold the rows left open after round ``round_no``, whose open
-    count was ``n_before``.  A bin is settled for a round when its lowest
-    and highest values agree on being flagged: |x - mean| / std grows away
-    from the mean on each side, so every value between them agrees too.
-    Returns ``None`` when the market stops flagging, else the state to
-    resume from (open value range, the last round's mean and deviation),
-    the open count before that round's flags and its number, for the next
-    job to bin the rows that round leaves open.
+    A bin is settled for a round when its lowest and highest values agree on
+    being flagged, since every value between them then agrees too.  The market
+    stops when a round flags nothing, and moves on to the next step when a
+    round's cut-off falls inside a bin.
     """
     def flags(x: float, mean: float, std: float) -> bool:
         return abs(x - mean) / std > threshold
 
+    bins = bins.sort_values("slot")
+    n_before, round_no = int(bins["n_before"].iloc[0]), int(bins["last_round"].iloc[0])
     # A bin of two rows is known exactly: its lowest and highest value.
-    parts = [q for p in parts
-             for q in ([(p[0], 1, p[4], 0.0, p[4], p[4]), (p[0], 1, p[5], 0.0, p[5], p[5])]
-                       if p[1] == 2 else [p])]
-    while True:
-        n = sum(p[1] for p in parts)
-        if n == n_before or round_no >= max_rounds:
-            return None  # the previous round flagged nothing
+    parts = [q for p in bins[["n", "mean", "m2", "lo", "hi"]].itertuples(index=False, name=None)
+             for q in ([(1, p[3], 0.0, p[3], p[3]), (1, p[4], 0.0, p[4], p[4])]
+                       if p[0] == 2 else [p])]
+    span = min(p[3] for p in parts), max(p[4] for p in parts)
+    rounds, resume = [], (False, None, None, None)
+    while (n := sum(p[0] for p in parts)) != n_before:
         round_no += 1
         _, mean, std = _merged(parts)
-        history.append((round_no, mean, std))
+        rounds.append({"round": round_no, "mean": mean, "std": std})
         if not std:
-            return None  # a 0 or missing deviation flags nothing
-        kept = []
-        for part in parts:
-            low, high = flags(part[4], mean, std), flags(part[5], mean, std)
-            if low != high or (low and part[4] < mean < part[5]):
-                return ((min(p[4] for p in parts), max(p[5] for p in parts), mean, std),
-                        n, round_no)
-            if not low:
-                kept.append(part)
-        n_before, parts = n, kept
-
-
-def _with_round_params(rows: DataFrame, history: dict) -> DataFrame:
-    """Attach ``rounds``: the market's list of round statistics (NULL when
-    none).  The table has one row per market, checked small by the caller,
-    and is built fresh from the driver's lists, so plans never grow."""
-    if not history:
-        return rows.withColumn("rounds", F.lit(None).cast(ROUND_PARAMS["rounds"].dataType))
-    params = rows.sparkSession.createDataFrame(
-        [(m, [(r, a, b) for r, a, b in rs]) for m, rs in history.items()], ROUND_PARAMS,
-        verifySchema=False)
-    return rows.join(F.broadcast(params), "market_id", "left")
-
-
-def _robust_flags_persisted(rows: DataFrame, keys: list[str], threshold: float,
-                            max_rounds: int, freeze_every: int = 8) -> DataFrame:
-    """The same rounds for very many markets: the flag state lives in the
-    rows, each round is persisted and every few rounds written out."""
-    rows = rows.select(*keys, F.lit(None).cast("int").alias("flag_round"),
-                       F.lit(None).cast("double").alias("z_score"))
-    persisted = None
-    for round_no in range(1, max_rounds + 1):
-        baseline = market_baseline(rows.filter(F.col("flag_round").isNull()),
-                                   mean_name="_mean", stddev_name="_std")
-        z = abs_z_score(F.col("avg_sentiment_score"), F.col("_mean"), F.col("_std"))
-        new = F.col("flag_round").isNull() & F.coalesce(z > threshold, F.lit(False))
-        updated = (rows.join(baseline, "market_id", "left")
-                   .select(*keys,
-                           F.when(new, F.lit(round_no)).otherwise(F.col("flag_round"))
-                           .alias("flag_round"),
-                           F.when(new, z).otherwise(F.col("z_score")).alias("z_score")))
-        if round_no % freeze_every == 0:
-            updated = freeze(updated, "robust-flags-round")
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        flagged_now = updated.filter(F.col("flag_round") == round_no).count()
-        if persisted is not None:
-            persisted.unpersist()
-        persisted = updated if updated.storageLevel.useMemory else None
-        rows = updated
-        if flagged_now == 0:
             break
-    result = freeze(rows.filter(F.col("flag_round").isNotNull()), "robust-flags")
-    if persisted is not None:
-        persisted.unpersist()
-    return result
+        ends = [(flags(p[3], mean, std), flags(p[4], mean, std)) for p in parts]
+        if any(low != high or (low and p[3] < mean < p[4]) for p, (low, high) in zip(parts, ends)):
+            resume = True, min(p[3] for p in parts), max(p[4] for p in parts), n
+            break
+        n_before, parts = n, [p for p, (low, _) in zip(parts, ends) if not low]
+    return pd.DataFrame([(bins["market_id"].iloc[0], *span, rounds, *resume)],
+                        columns=["market_id", "from_lo", "from_hi", "rounds", "moving", "lo",
+                                 "hi", "n"])

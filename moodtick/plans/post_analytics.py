@@ -177,17 +177,17 @@ def hour_of_day_profile(staged: DataFrame) -> DataFrame:
 def crosspost_texts(staged: DataFrame) -> DataFrame:
     """Normal forms of text shared by two or more post ids.
 
-    Rows are first reduced to distinct (text, post id, market, subreddit)
-    combinations map-side, so a copy-paste text repeated across a third of
-    all rows still reaches the final aggregate as partial rows.
+    Staged ids are unique, so posts are counted as rows; markets and subreddits
+    are few per text.  One aggregation with map-side partials thus does it all,
+    and a text pasted into a third of all posts is one partial row per task.
     """
     forms = (staged.select(txt.normalized_text(F.col("text")).alias("normalized_text"),
-                           "post_id", "market_id", "subreddit", "post_timestamp")
+                           "market_id", "subreddit", "post_timestamp")
              .filter(F.col("normalized_text") != ""))
     return (forms.groupBy("normalized_text")
-            .agg(F.count_distinct("post_id").alias("posts"),
-                 F.count_distinct("market_id").alias("markets"),
-                 F.count_distinct("subreddit").alias("subreddits"),
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.size(F.collect_set("market_id")).cast("long").alias("markets"),
+                 F.size(F.collect_set("subreddit")).cast("long").alias("subreddits"),
                  F.min("post_timestamp").alias("first_post_timestamp"))
             .filter(F.col("posts") >= 2))
 
