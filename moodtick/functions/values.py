@@ -58,7 +58,7 @@ def z_score(x: Column, mean: Column, stddev: Column) -> Column:
     return F.try_divide(x - mean, stddev)
 
 
-def _sole_value(text: Column) -> Column:
+def sole_json_value(text: Column) -> Column:
     """The parsed JSON value of a string that holds exactly one; NULL otherwise.
 
     Parsing it as the only element of an array rejects text after the value.
@@ -67,9 +67,19 @@ def _sole_value(text: Column) -> Column:
     return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+# How a parsed number or string names its type.
+_JSON_TYPES = {"string": "STRING", "long": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL.*"}
+
+
+def json_field(value: Column, path: str, dtype: str) -> Column:
+    """A member of a parsed JSON value; NULL when absent or of another JSON type."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind.rlike(f"^({_JSON_TYPES[dtype]})$"), F.try_variant_get(value, path, dtype))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole string is one JSON object (NULL input gives False)."""
-    return F.coalesce(F.schema_of_variant(_sole_value(text)).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(sole_json_value(text)).startswith("OBJECT"), F.lit(False))
 
 
 def encode_message(*cols: Column | str) -> Column:
@@ -86,7 +96,7 @@ def decode_message(value: Column, schema: T.StructType, float32: bool = False) -
     """
 
     def decode(text: Column) -> Column:
-        parsed = _sole_value(text)
+        parsed = sole_json_value(text)
         decoded = F.from_json(F.when(is_json_object(text), text).otherwise("{}"), schema)
         fields = []
         for field in schema.fields:

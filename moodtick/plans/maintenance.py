@@ -9,6 +9,7 @@ what was written, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtick import schemas
@@ -37,8 +38,8 @@ def build_marts(spark: SparkSession, raw_posts: DataFrame, raw_prices: DataFrame
     ``staged_posts`` and ``hourly_sentiment`` are published as views over the
     raw tables; the three marts are rebuilt as tables of ``database`` (kept
     under ``warehouse``), each replaced whole.  The hourly table is
-    written once to the shared folder and feeds all three marts, so raw posts are staged
-    once per refresh.  Returns one row per model with its row count.
+    written once to the shared folder and feeds all three marts and the counts, so raw
+    posts are staged once per refresh.  Returns one row per model with its row count.
     """
     staged = staging.staged_posts(raw_posts)
     hourly = aggregates.hourly_sentiment(staged)
@@ -46,7 +47,8 @@ def build_marts(spark: SparkSession, raw_posts: DataFrame, raw_prices: DataFrame
     sinks.materialize(hourly, "hourly_sentiment", "view")
     sinks.ensure_database(spark, database, warehouse)
     frozen = freeze(hourly, "hourly-sentiment")
-    counts = [("staged_posts", staged.count()), ("hourly_sentiment", frozen.count())]
+    sizes = frozen.agg(F.coalesce(F.sum("post_count"), F.lit(0)), F.count(F.lit(1))).first()
+    counts = [("staged_posts", sizes[0]), ("hourly_sentiment", sizes[1])]
     for name, frame in marts.mart_frames(frozen, raw_prices).items():
         qualified = sinks.materialize(frame, name, "table", database)
         counts.append((name, spark.table(qualified).count()))
@@ -112,9 +114,10 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_raw_posts(raw: DataFrame, target: str) -> int:
     """Rewrite raw posts without exact replays into ``target``, partitioned
-    by ingest date; returns the rows written.  The partitioned write sorts
-    each task's rows by date, so a task keeps one open file at a time."""
-    return sinks.append_rows(quality.compacted_posts(raw), target, partition_by=["ingest_date"])
+    by ingest date; returns the rows written.  Rows are first dealt by date, large
+    dates over several tasks, so each date gets few files of a good size."""
+    dealt = quality.compacted_posts(raw).hint("rebalance", F.col("ingest_date"))
+    return sinks.append_rows(dealt, target, partition_by=["ingest_date"])
 
 
 def compact_raw_posts_report(spark: SparkSession, root: str) -> DataFrame:

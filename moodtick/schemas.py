@@ -41,10 +41,6 @@ BROKER_RECORDS = _struct(("topic", S), ("topic_partition", I), ("topic_offset",
                          ("broker_ts", T.TimestampType()), ("record_key", T.BinaryType()),
                          ("value", T.BinaryType()))
 
-# The JSON listing a forum search returns; only the fields the collector reads.
-LISTED_POST = _struct(("id", S), ("title", S), ("selftext", S), ("score", L), ("created_utc", D))
-SEARCH_LISTING_BODY = _struct(
-    ("data", _struct(("children", T.ArrayType(_struct(("data", LISTED_POST)))))))
 # Quote fields are declared as strings: a quoted decimal read as DOUBLE would be NULL.
 QUOTE_MARKET = _struct(("title", S), ("yes_bid_dollars", S), ("yes_ask_dollars", S),
                        ("volume_fp", S))

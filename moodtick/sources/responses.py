@@ -1,8 +1,8 @@
 """Landed API responses: forum search listings and contract quotes.
 
 Collectors land every HTTP response as a row (request keys, status, body,
-fetch time).  Parsing is a pure ``from_json`` projection with a declared
-schema: failed requests, error pages and truncated JSON yield no rows and
+fetch time).  Parsing is a pure projection with declared
+types: failed requests, error pages and truncated JSON yield no rows and
 raise no error, and a field of the wrong JSON type reads as NULL.
 """
 
@@ -12,17 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick import schemas
-from moodtick.functions.values import is_json_object, is_number_or_missing, number_or_zero
+from moodtick.functions.values import is_json_object, is_number_or_missing, json_field
+from moodtick.functions.values import number_or_zero, sole_json_value
 from moodtick.operators.joins import spread_for_cpu
 
 LISTING_COLUMNS = ["response_id", "position", "subreddit", "keyword", "fetched_at", "post_id",
                    "title", "selftext", "score", "created_utc"]
 
+# Column -> member of a listed post and its type.
+LISTED_FIELDS = {"post_id": ("id", "string"), "title": ("title", "string"),
+                 "selftext": ("selftext", "string"), "score": ("score", "long"),
+                 "created_utc": ("created_utc", "double")}
+
 
 def listing_children(body: Column) -> Column:
-    """The ``data.children`` array of a listing body; NULL unless the body is
-    a JSON object whose ``data.children`` is an array."""
-    return F.from_json(body, schemas.SEARCH_LISTING_BODY)["data"]["children"]
+    """The ``data.children`` array of a listing body, its elements of any type;
+    NULL unless the body is one JSON object whose ``data.children`` is an array."""
+    return F.try_variant_get(sole_json_value(body), "$.data.children", "array<variant>")
 
 
 def is_listing(status: Column, body: Column) -> Column:
@@ -30,11 +36,6 @@ def is_listing(status: Column, body: Column) -> Column:
     return F.coalesce((status == 200) & listing_children(body).isNotNull(), F.lit(False))
 
 
-def successful_responses(responses: DataFrame) -> DataFrame:
-    """Search responses with status 200 and a parseable listing body."""
-    return responses.filter(is_listing(F.col("status"), F.col("body")))
-
-
 def parse_post_listings(responses: DataFrame) -> DataFrame:
     """One row per listed post, with its array position and the request's
     subreddit, keyword and fetch time.  Parsing runs map-side."""
@@ -47,9 +48,8 @@ def parse_post_listings(responses: DataFrame) -> DataFrame:
         "response_id", "subreddit", "keyword", "fetched_at",
         F.posexplode("_children").alias("position", "_child")).select(
         "response_id", "position", "subreddit", "keyword", "fetched_at",
-        F.col("_child.data.id").alias("post_id"), F.col("_child.data.title").alias("title"),
-        F.col("_child.data.selftext").alias("selftext"), F.col("_child.data.score").alias("score"),
-        F.col("_child.data.created_utc").alias("created_utc"))
+        *[json_field(F.col("_child"), f"$.data.{member}", dtype).alias(name)
+          for name, (member, dtype) in LISTED_FIELDS.items()])
 
 
 def quote_member(body: Column) -> Column:

@@ -233,3 +233,18 @@ def test_search_yield_new_posts_sum_to_collected(spark, scale):
     rows = ingestion.search_yield_report(spark, root).collect()
     assert sum(r.new_posts for r in rows) == len(brute_collect(root))
     assert sum(r.listed for r in rows) == len(brute_listings(root))
+
+
+def test_listings_keep_every_element_and_only_fields_of_the_right_type(spark):
+    # Made-up response bodies, some deliberately malformed.
+    post = '{"data": {"id": "p1", "title": 5, "score": "7", "created_utc": 12.5}}'
+    bodies = ['{"data": {"children": [3, %s, null, "x", {"data": {"id": 9, "score": 2}}]}}' % post,
+              '{"data": {"children": [%s]}} trailing' % post, "{'data': {'children': []}}",
+              '{"data": {"children": {}}}', "", None, '[{"data": {"children": []}}]']
+    responses = spark.createDataFrame(
+        [(i, "s", "k", 200, body, 1.0) for i, body in enumerate(bodies)],
+        "response_id long, subreddit string, keyword string, status int, body string, fetched_at double")
+    rows = ingestion.parse_post_listings(responses).orderBy("position").collect()
+    assert [(r.response_id, r.position, r.post_id, r.title, r.score, r.created_utc) for r in rows] == [
+        (0, 0, None, None, None, None), (0, 1, "p1", None, None, 12.5), (0, 2, None, None, None, None),
+        (0, 3, None, None, None, None), (0, 4, None, None, 2, None)]
