@@ -192,6 +192,26 @@ def crosspost_texts(staged: DataFrame) -> DataFrame:
             .filter(F.col("posts") >= 2))
 
 
+def all_markets_sentiment(staged: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Hourly sentiment that credits a post to every watched market it is about.
+
+    A post is about a market that watches its subreddit and one of whose keywords it
+    mentions, whichever market claimed it; ``missed_posts`` counts those that another
+    market, or none, had claimed.  Needed when a market joins the watchlist late.
+    """
+    routes = (watchlist.select(F.col("market_id").alias("_watcher"), "keywords",
+                               F.explode(F.array_distinct("subreddits")).alias("subreddit"))
+              .groupBy("_watcher", "subreddit")
+              .agg(F.array_distinct(F.flatten(F.collect_list("keywords"))).alias("keywords")))
+    about = (staged.join(broadcast_if_small(routes), "subreddit")
+             .filter(txt.mentions_any(F.col("text"), F.col("keywords"))))
+    return (aggregates.with_window_hour(about)
+            .groupBy(F.col("_watcher").alias("market_id"), "subreddit", "window_hour")
+            .agg(F.count(F.lit(1)).alias("post_count"),
+                 F.avg("sentiment_score").alias("avg_sentiment_score"),
+                 F.count_if(~staged["market_id"].eqNullSafe(F.col("_watcher"))).alias("missed_posts")))
+
+
 def relevance_rule_diff(staged: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Posts whose relevance differs between the space-padded keyword rule
     and a word-boundary rule."""
@@ -338,6 +358,10 @@ def crosspost_texts_report(spark: SparkSession, root: str) -> DataFrame:
     return crosspost_texts(staged_posts_of(spark, root))
 
 
+def all_markets_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
+    return all_markets_sentiment(staged_posts_of(spark, root), tables.watchlist(spark, root))
+
+
 def relevance_rule_diff_report(spark: SparkSession, root: str) -> DataFrame:
     return relevance_rule_diff(staged_posts_of(spark, root), tables.watchlist(spark, root))
 

@@ -177,6 +177,21 @@ FROM forms WHERE normalized_text <> ''
 GROUP BY normalized_text HAVING count(DISTINCT post_id) >= 2
 """
 
+ALL_MARKETS_SENTIMENT_SQL = f"""
+WITH staged AS ({STAGED_POSTS_SQL}),
+searches AS (SELECT market_id, keywords, unnest(subreddits) AS subreddit FROM watchlist),
+routes AS (SELECT market_id, subreddit, unnest(keywords) AS keyword FROM searches),
+about AS (
+    SELECT DISTINCT r.market_id AS watcher, s.post_id, s.market_id, s.subreddit, s.post_timestamp,
+           s.sentiment_score
+    FROM staged s JOIN routes r ON r.subreddit = s.subreddit
+     AND strpos(' ' || lower(s.text) || ' ', ' ' || r.keyword || ' ') > 0)
+SELECT watcher AS market_id, subreddit, date_trunc('hour', post_timestamp) AS window_hour,
+       count(*) AS post_count, avg(sentiment_score) AS avg_sentiment_score,
+       count(*) FILTER (market_id IS DISTINCT FROM watcher) AS missed_posts
+FROM about GROUP BY 1, 2, 3
+"""
+
 RELEVANCE_RULE_DIFF_SQL = f"""
 WITH staged AS ({STAGED_POSTS_SQL}),
 kw AS (SELECT DISTINCT market_id, unnest(keywords) AS keyword FROM watchlist),

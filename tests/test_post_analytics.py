@@ -21,6 +21,7 @@ CASES = [
     (pa.subreddit_share_daily_report, sql.SUBREDDIT_SHARE_DAILY_SQL),
     (pa.hour_of_day_profile_report, sql.HOUR_OF_DAY_PROFILE_SQL),
     (pa.crosspost_texts_report, sql.CROSSPOST_TEXTS_SQL),
+    (pa.all_markets_sentiment_report, sql.ALL_MARKETS_SENTIMENT_SQL),
     (pa.relevance_rule_diff_report, sql.RELEVANCE_RULE_DIFF_SQL),
     (pa.engagement_leaders_report, sql.ENGAGEMENT_LEADERS_SQL),
     (pa.upvote_growth_report, sql.UPVOTE_GROWTH_SQL),
