@@ -1,44 +1 @@
 """Column expressions shared by every operator; each returns a ``Column``."""
-
-from moodtick.functions.text import (
-    contains_phrase,
-    matching_phrases,
-    mentions_any,
-    normalized_text,
-    post_text,
-    tokens,
-)
-from moodtick.functions.time import (
-    epoch_date,
-    epoch_hour,
-    epoch_to_timestamp,
-    hours_between,
-    ingest_epoch,
-    ingest_latency,
-    time_bucket,
-    timestamp_to_seconds,
-    truncate_day,
-    truncate_hour,
-    utc_date,
-    whole_seconds,
-)
-from moodtick.functions.values import (
-    abs_z_score,
-    contract_event,
-    contract_outcome,
-    decode_message,
-    encode_message,
-    is_json_object,
-    number_or_zero,
-    sentiment_label,
-    z_score,
-)
-
-__all__ = [
-    "abs_z_score", "contains_phrase", "contract_event", "contract_outcome", "decode_message",
-    "encode_message", "epoch_date", "epoch_hour", "epoch_to_timestamp", "hours_between",
-    "ingest_epoch", "ingest_latency", "is_json_object", "matching_phrases", "mentions_any",
-    "normalized_text", "number_or_zero", "post_text", "sentiment_label", "time_bucket",
-    "timestamp_to_seconds", "tokens", "truncate_day", "truncate_hour", "utc_date",
-    "whole_seconds", "z_score",
-]

@@ -14,39 +14,6 @@ from moodtick.functions import time as tf
 from moodtick.functions.values import contract_event, contract_outcome
 
 
-def implied_value(staged_prices: DataFrame, snapshot: str = "all",
-                  normalize: bool = False, by_event: bool = False) -> DataFrame:
-    """Per price hour (and event), Σ yes_bid x outcome.
-
-    ``snapshot="all"`` sums every row of the hour, so a second poll in one
-    hour doubles the value; ``"latest"`` first keeps each contract's last
-    quote of the hour.  ``normalize`` divides by Σ yes_bid.
-    """
-    prices = staged_prices.withColumn("_outcome", contract_outcome(F.col("market_id")))
-    keys = ["price_hour"]
-    if by_event:
-        prices = prices.withColumn("event_ticker", contract_event(F.col("market_id")))
-        keys = ["event_ticker", "price_hour"]
-    if snapshot == "latest":
-        prices = latest_quote_per_hour(prices, "price_timestamp")
-    elif snapshot != "all":
-        raise ValueError(f"unsupported snapshot {snapshot!r}")
-    weighted = F.sum(F.col("yes_bid") * F.col("_outcome"))
-    value = F.try_divide(weighted, F.sum(F.when(F.col("_outcome").isNotNull(), F.col("yes_bid")))) \
-        if normalize else weighted
-    return prices.groupBy(*keys).agg(value.alias("implied_expected_cuts"))
-
-
-def outcome_probabilities(staged_prices: DataFrame, contracts: dict[str, str]) -> DataFrame:
-    """Per price hour, the highest bid of each named contract, as columns.
-
-    ``contracts`` maps output column -> exact ticker; NULL when absent.
-    """
-    return staged_prices.groupBy("price_hour").agg(*[
-        F.max(F.when(F.col("market_id") == ticker, F.col("yes_bid"))).alias(name)
-        for name, ticker in contracts.items()])
-
-
 def hourly_implied_value(staged_prices: DataFrame, contracts: dict[str, str]) -> DataFrame:
     """Implied value and outcome prices per hour in one aggregation."""
     outcome = contract_outcome(F.col("market_id"))
