@@ -1,8 +1,8 @@
 """Find benchmark items inside documents.
 
 SimHash over windows: a document's windows of exactly an item's length are
-fingerprinted and compared with the item's fingerprint.  Fingerprints are cut
-into blocks; two fingerprints within the radius agree in at least one block up
+fingerprinted and compared with the item's fingerprint; a document shorter than
+the item is one window as a whole.  Fingerprints are cut into blocks; two fingerprints within the radius agree in at least one block up
 to radius / blocks bits, so tables of near block values give every item within
 the radius.  Those are verified by the exact similarity of their weighted
 shingles.  Only windows that touch a shingle of some item are fingerprinted,
@@ -109,25 +109,28 @@ class Benchmark:
                 near[length].append(hit)
         best = {}
         for length, places in near.items():
-            per_window = length - SHINGLE_WORDS + 1
+            wanted = length - SHINGLE_WORDS + 1
+            per_window = min(wanted, len(shingles))
+            if per_window / wanted < self.threshold:
+                continue  # too short to be similar enough, whatever it holds
             starts = np.zeros(len(shingles) + 1, np.int32)
             np.add.at(starts, np.maximum(np.array(places) - per_window + 1, 0), 1)
             np.add.at(starts, np.array(places) + 1, -1)
-            covered = np.flatnonzero(np.cumsum(starts)[:max(0, len(shingles) - per_window + 1)])
+            covered = np.flatnonzero(np.cumsum(starts)[:len(shingles) - per_window + 1])
             for run in np.split(covered, np.flatnonzero(np.diff(covered) > 1) + 1):
-                if len(run):
-                    self._verify(shingles, run[0], run[-1], length, best)
+                self._verify(shingles, run[0], run[-1], per_window, self.lengths[length], best)
         return [best[item] for item in sorted(best)]
 
-    def _verify(self, shingles: np.ndarray, low: int, high: int, length: int, best: dict) -> None:
-        index, per_window = self.lengths[length], length - SHINGLE_WORDS + 1
+    def _verify(self, shingles: np.ndarray, low: int, high: int, per_window: int, index: FingerprintIndex,
+                best: dict) -> None:
         windows, items = index.near(fingerprints(shingles[low:high + per_window], per_window))
         for window, number in zip(windows, items):
             item, wanted = index.items[number]
             start = int(low + window)
             similarity = weighted_similarity(shingles[start:start + per_window], wanted)
             if similarity >= self.threshold and similarity > best.get(item, {"similarity": 0})["similarity"]:
-                best[item] = {"item_id": item, "similarity": similarity, "first_word": start, "n_words": length}
+                best[item] = {"item_id": item, "similarity": similarity, "first_word": start,
+                              "n_words": per_window + SHINGLE_WORDS - 1}
 
 
 def _match_column(text: Column, rows: list, threshold: float) -> Column:
@@ -149,8 +152,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame, id_col: str = "item_id
                       threshold: float = 0.8) -> Column:
     """The benchmark items that a text holds, as an array column.
 
-    An item is held if some window of as many words has a similarity of at
-    least ``threshold``: the Jaccard similarity of all runs of five words (A-Z
+    An item is held if some window of as many words, or the whole of a shorter
+    text, has a similarity of at least ``threshold``: the Jaccard similarity of all runs of five words (A-Z
     folded to a-z), weighted by how often they occur.  Each item is reported
     once with its most similar window, the first of equals.  Null or empty
     texts hold nothing; items with a null id, a null text or under five words

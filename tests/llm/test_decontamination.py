@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from moodtick.llm import decontamination
 
@@ -18,11 +19,12 @@ def brute_force(text, items):
     words, held = (text or "").lower().split(), {}
     for item, passage in items:
         wanted = (passage or "").lower().split()
-        for i in range(len(words) - len(wanted) + 1 if len(wanted) >= 5 else 0):
-            a, b = grams(words[i:i + len(wanted)]), grams(wanted)
+        size = min(len(words), len(wanted))
+        for i in range(len(words) - size + 1 if size >= 5 else 0):
+            a, b = grams(words[i:i + size]), grams(wanted)
             similarity = (a & b).total() / (a | b).total()
             if similarity >= 0.8 and similarity > held.get(item, (0,))[0]:
-                held[item] = (similarity, i, len(wanted))
+                held[item] = (similarity, i, size)
     return {item: (round(s, 9), i, n) for item, (s, i, n) in held.items()}
 
 
@@ -49,6 +51,15 @@ def test_matches_every_window(frame, monkeypatch):
     assert docs.limit(0).select(decontamination.benchmark_matches(docs.text, benchmark)).collect() == []
 
 
+def test_text_shorter_than_the_item(frame):
+    words = [f"w{i}" for i in range(30)]
+    texts = [" ".join(words[:n]) for n in (29, 25, 24, 4)] + [" ".join(words[1:])]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = frame([(7, " ".join(words))], "item_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.benchmark_matches(docs.text, benchmark))).collect()
+    assert {tuple(r) for r in found} == {(0, 7, 25 / 26, 0, 29), (1, 7, 21 / 26, 0, 25), (4, 7, 25 / 26, 0, 29)}
+
+
 def test_index_gives_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(1)
     items = [(i, rng.integers(1 << 63, size=20, dtype=np.uint64)) for i in range(40)]
