@@ -1,10 +1,9 @@
 """Find documents whose word 5-grams overlap, and the groups they form.
 
-MinHash LSH forest: every distinct set of shingles gets a row of minima, cut
-into tries.  Two sets meet in a trie if they share a prefix of its minima.
-Prefixes start at full depth and are shortened until a pair at the similarity
-threshold meets in some trie with the target probability.  All sets that meet
-are then compared exactly.
+MinHash banding: every distinct set of shingles gets rows of minima.  Two sets
+meet if a whole row is equal.  The length of a row is fixed beforehand: the
+longest at which a pair at the similarity threshold meets in some row with the
+target probability.  All sets that meet are then compared exactly.
 """
 
 from __future__ import annotations
