@@ -45,7 +45,7 @@ NOBODY = hashlib.sha256(b"").hexdigest()
 def encoded_turns(conversations: DataFrame) -> DataFrame:
     """One row per ``conv_id`` with its ``turns`` in order: 16-byte digest and text bytes.
 
-    Turns are ordered by ``turn``, null first, then role and text.  Null roles and
+    Turns are ordered by ``turn``, null first, then by role and digest.  Null roles and
     texts count as empty.  Rows without a ``conv_id`` belong to no conversation and
     are left out.  Repeated rows are separate turns.  Other columns are ignored.
     """

@@ -17,6 +17,7 @@ from moodtick.llm.ngram_join import similar_documents
 from moodtick.llm.packing import pack_documents
 from moodtick.llm.personal_data import KINDS, find_personal_data, train_span_model
 from moodtick.llm.substring_dedup import remove_repeated_passages
+from moodtick.llm.suffix_dedup import remove_repeated_bytes
 from moodtick.llm.topk_search import top_k_by_inner_product
 from moodtick.llm.toxicity import labelled_texts, train_toxicity
 
@@ -39,6 +40,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without all copies of repeated 400-byte strings."""
+    kept = remove_repeated_bytes(_table(spark, root, "documents"), keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near-duplicates and its number of similar documents."""
     return similar_documents(_table(spark, root, "documents"))
