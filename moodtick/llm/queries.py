@@ -16,6 +16,7 @@ from moodtick.llm.language_id import train_language_model
 from moodtick.llm.ngram_join import similar_documents
 from moodtick.llm.packing import pack_documents
 from moodtick.llm.personal_data import KINDS, find_personal_data, train_span_model
+from moodtick.llm.phrase_mining import collocations
 from moodtick.llm.substring_dedup import remove_repeated_passages
 from moodtick.llm.suffix_dedup import remove_repeated_bytes
 from moodtick.llm.topk_search import top_k_by_inner_product
@@ -113,3 +114,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
               for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(written(fixed).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations(_table(spark, root, "documents"))
