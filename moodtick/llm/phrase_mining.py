@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtick.llm.chunks import among
 from moodtick.operators.joins import broadcast_if_small
 from moodtick.session import freeze
 
@@ -161,11 +162,11 @@ class PhraseIndex:
 def _frequent_text(row: dict, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A shard's text with breaks in place of rare words, and the ids of its numbers."""
     text = _unpacked(row["text"], row["n"])
-    ids = words.column("first").to_numpy()
+    ids = words.column("id").to_numpy()
     order = np.argsort(ids)
     number = np.zeros(row["number"], np.int32)
     number[words.column("number").to_numpy()[order]] = np.arange(1, len(ids) + 1)
-    return _without_idle_breaks(number[text]), np.concatenate([[-1], ids[order]])
+    return _without_idle_breaks(number[text]), np.concatenate([[0], ids[order]]).astype(np.int32)
 
 
 def _without_idle_breaks(text: np.ndarray) -> np.ndarray:
@@ -174,13 +175,14 @@ def _without_idle_breaks(text: np.ndarray) -> np.ndarray:
     return text[np.diff(text != 0, prepend=True) | (text != 0)]
 
 
-def _cut_at_rare_pairs(text: np.ndarray, ids: np.ndarray, pairs: pa.Table) -> np.ndarray:
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two word ids."""
+    return first.astype(np.int64) << 32 | second
+
+
+def _cut_at_rare_pairs(text: np.ndarray, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The text's runs of words in which all neighbours are frequent pairs."""
-    known = np.sort(np.searchsorted(ids, pairs.column("first").to_numpy()) * len(ids)
-                    + np.searchsorted(ids, pairs.column("second").to_numpy()))
-    keys = text[:-1].astype(np.int64) * len(ids) + text[1:]
-    good = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) \
-        else np.zeros(len(keys), bool)
+    good = among(_pair_keys(ids[text[:-1]], ids[text[1:]]), np.sort(pairs)) & (text[:-1] > 0) & (text[1:] > 0)
     paired = np.concatenate([good, [False]]) | np.concatenate([[False], good])
     text = np.where(paired, text, 0)
     return _without_idle_breaks(np.insert(text, np.flatnonzero(~good) + 1, 0))
@@ -192,8 +194,7 @@ def _pairs(shard: pa.Table, words: pa.Table) -> pa.Table:
     index = PhraseIndex(text, 2)
     index.extend(right=False)
     return pa.table({"shard": pa.array(np.full(len(index.counts), shard.column("shard")[0].as_py()), pa.int64()),
-                     "first": pa.array(ids[index.words[0]], pa.int64()),
-                     "second": pa.array(ids[index.words[1]], pa.int64()),
+                     "pair": pa.array(_pair_keys(*(ids[word] for word in index.words)), pa.int64()),
                      "n": pa.array(index.counts, pa.int64())})
 
 
@@ -201,22 +202,35 @@ def _longer_phrases(longest: int):
     """How often a shard has each phrase of three to ``longest`` words and frequent pairs."""
 
     def count(shard: pa.Table, known: pa.Table) -> pa.Table:
-        alone = pc.is_null(known.column("second"))
-        text, ids = _frequent_text(shard.to_pylist()[0], known.filter(alone))
-        index = PhraseIndex(_cut_at_rare_pairs(text, ids, known.filter(pc.invert(alone))), longest)
+        text, ids = _frequent_text(shard.to_pylist()[0], known.filter(pc.is_valid(known.column("id"))))
+        pairs = pc.list_flatten(known.column("pairs")).to_numpy()
+        index = PhraseIndex(_cut_at_rare_pairs(text, ids, pairs), longest)
         found = []
         for length in range(2, longest + 1):
             index.extend(right=length % 2 > 0)
             if length > 2:
                 phrases = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(index.counts) + 1) * length, pa.int32()),
-                    pa.array(ids[np.stack(index.words, axis=1)].ravel(), pa.int64()))
+                    pa.array(ids[np.stack(index.words, axis=1)].ravel(), pa.int32()))
                 found.append(pa.table({"ids": phrases, "n": pa.array(index.counts, pa.int64())}))
         return pa.concat_tables(found)
 
     return count
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written with an ``id`` that counts from 1 without gaps."""
+    written = freeze(rows.withColumn("place", F.monotonically_increasing_id()), name)
+    part = F.shiftright("place", 33)  # Spark puts the partition above these bits
+    ends = written.groupBy(part.alias("part")).agg(F.max("place").alias("last")).orderBy("part").collect()
+    before, total = {}, 0
+    for row in ends:
+        before[row["part"]] = total - (row["part"] << 33) + 1
+        total += row["last"] - (row["part"] << 33) + 1
+    starts = [F.lit(before.get(i, 0)) for i in range(max(before, default=0) + 1)]
+    return written.withColumn("id", (F.col("place") + F.get(F.array(*starts), part)).cast("int")).drop("place")
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
                      longest: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The words and phrases that occur at least ``least`` times in their language.
@@ -235,28 +249,26 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     shards = freeze(texts.mapInArrow(
         _to_shards, "shard long, lang string, word binary, number int, n long, text binary"), "phrase-shards")
     counted = shards.where("word IS NOT NULL")
-    words = freeze(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                   .withColumn("id", F.monotonically_increasing_id()), "frequent-words")
+    words = _numbered(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
+                      "frequent-words")
     known = (counted.select("shard", "lang", "word", "number")
-             .join(broadcast_if_small(words.select("lang", "word", F.col("id").alias("first")), SMALL_ROWS),
-                   ["lang", "word"])
-             .select("shard", "number", "first", F.lit(None).cast("long").alias("second")))
+             .join(broadcast_if_small(words.select("lang", "word", "id"), SMALL_ROWS), ["lang", "word"])
+             .select("shard", "number", "id"))
     # New names, as both sides of the joins below come from the same table.
     by_shard = (shards.where("text IS NOT NULL")
                 .select(*[F.col(c).alias(c) for c in ("shard", "number", "n", "text")]).groupBy("shard"))
     pairs = freeze(by_shard.cogroup(known.groupBy("shard")).applyInArrow(
-        _with_text(_pairs, ("shard", "first", "second", "n")), "shard long, first long, second long, n long"),
-        "word-pairs")
-    frequent = freeze(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
-                      "frequent-pairs")
-    known_pairs = (pairs.select("shard", "first", "second")
-                   .join(broadcast_if_small(frequent.select("first", "second"), SMALL_ROWS), ["first", "second"])
-                   .select("shard", F.lit(None).cast("int").alias("number"), "first", "second"))
+        _with_text(_pairs, ("shard", "pair", "n")), "shard long, pair long, n long"), "word-pairs")
+    frequent = freeze(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
+    both = F.array(F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND((1 << 32) - 1).cast("int"))
     phrases = (words.select(F.array("id").alias("ids"), "n")
-               .unionByName(frequent.select(F.array("first", "second").alias("ids"), "n")))
+               .unionByName(frequent.select(both.alias("ids"), "n")))
     if longest > 2:
-        longer = by_shard.cogroup(known.unionByName(known_pairs).groupBy("shard")).applyInArrow(
-            _with_text(_longer_phrases(longest), ("ids", "n")), "ids array<long>, n long")
+        often = broadcast_if_small(frequent.select("pair", F.lit(True).alias("often")), SMALL_ROWS)
+        told = (pairs.select("shard", "pair").join(often, "pair", "left")
+                .groupBy("shard").agg(F.collect_list(F.when(F.col("often"), F.col("pair"))).alias("pairs")))
+        longer = (by_shard.cogroup(known.unionByName(told, allowMissingColumns=True).groupBy("shard"))
+                  .applyInArrow(_with_text(_longer_phrases(longest), ("ids", "n")), "ids array<int>, n long"))
         phrases = phrases.unionByName(longer.groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return words, freeze(phrases, "frequent-phrases"), counted.groupBy("lang").agg(F.sum("n").alias("n"))
 
