@@ -18,14 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from moodtick.llm.chunks import among
 from moodtick.operators.joins import broadcast_if_small
 from moodtick.session import freeze
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 # A row holds one word or two numbers, so a side of this size takes some 50 MB.
 SMALL_ROWS = 1_000_000
 RANKING_SALTS = 32
@@ -138,8 +138,11 @@ class PhraseIndex:
         self.starts = [starts[self.words[0]]] * 2
         self.counts = counts[self.words[0]]
 
-    def extend(self, right: bool) -> None:
-        """Replace the phrases by all that are one word longer on one side."""
+    def extend(self, right: bool, ends: bool = False) -> None:
+        """Replace the phrases by all that are one word longer on one side.
+
+        With ``ends`` a break counts as a word 0; such phrases can't be extended again.
+        """
         if right not in self.sides:
             self.sides[right] = _Side(self.text[::-1] if right else self.text, self.depth)
         side, own, other = self.sides[right], self.starts[right], self.starts[not right]
@@ -152,23 +155,13 @@ class PhraseIndex:
         counts = np.diff(heads, append=len(order))
         word, phrase = side.before[rows[order[heads]]], phrase[order[heads]]
         starts = side.step[rows[order[heads]]], other[phrase] + heads - first[phrase]
-        real = word > 0
+        real = (word > 0) | ends
         words = [w[phrase[real]] for w in self.words]
         self.words = [*words, word[real]] if right else [word[real], *words]
         self.starts = [s[real] for s in (reversed(starts) if right else starts)]
         self.counts = counts[real]
 
 
-def _frequent_text(row: dict, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's text with breaks in place of rare words, and the ids of its numbers."""
-    text = _unpacked(row["text"], row["n"])
-    ids = words.column("id").to_numpy()
-    order = np.argsort(ids)
-    number = np.zeros(row["number"], np.int32)
-    number[words.column("number").to_numpy()[order]] = np.arange(1, len(ids) + 1)
-    return _without_idle_breaks(number[text]), np.concatenate([[0], ids[order]]).astype(np.int32)
-
-
 def _without_idle_breaks(text: np.ndarray) -> np.ndarray:
     """One break where several follow each other, and one at each end."""
     text = np.concatenate([[0], text, [0]]).astype(np.int32)
@@ -180,42 +173,49 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) << 32 | second
 
 
-def _cut_at_rare_pairs(text: np.ndarray, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _cut_at_rare_pairs(text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The text's runs of words in which all neighbours are frequent pairs."""
-    good = among(_pair_keys(ids[text[:-1]], ids[text[1:]]), np.sort(pairs)) & (text[:-1] > 0) & (text[1:] > 0)
+    good = among(_pair_keys(text[:-1], text[1:]), np.sort(pairs)) & (text[:-1] > 0) & (text[1:] > 0)
     paired = np.concatenate([good, [False]]) | np.concatenate([[False], good])
     text = np.where(paired, text, 0)
     return _without_idle_breaks(np.insert(text, np.flatnonzero(~good) + 1, 0))
 
 
-def _pairs(shard: pa.Table, words: pa.Table) -> pa.Table:
-    """How often a shard has each pair of frequent words."""
-    text, ids = _frequent_text(shard.to_pylist()[0], words)
-    index = PhraseIndex(text, 2)
-    index.extend(right=False)
-    return pa.table({"shard": pa.array(np.full(len(index.counts), shard.column("shard")[0].as_py()), pa.int64()),
-                     "pair": pa.array(_pair_keys(*(ids[word] for word in index.words)), pa.int64()),
-                     "n": pa.array(index.counts, pa.int64())})
-
-
-def _longer_phrases(longest: int):
-    """How often a shard has each phrase of three to ``longest`` words and frequent pairs."""
+def _compact(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a text, 0 first, and the text as places among them."""
+    ids, places = np.unique(text, return_inverse=True)
+    return ids, places.astype(np.int32)
 
-    def count(shard: pa.Table, known: pa.Table) -> pa.Table:
-        text, ids = _frequent_text(shard.to_pylist()[0], known.filter(pc.is_valid(known.column("id"))))
-        pairs = pc.list_flatten(known.column("pairs")).to_numpy()
-        index = PhraseIndex(_cut_at_rare_pairs(text, ids, pairs), longest)
-        found = []
-        for length in range(2, longest + 1):
-            index.extend(right=length % 2 > 0)
-            if length > 2:
-                phrases = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(index.counts) + 1) * length, pa.int32()),
-                    pa.array(ids[np.stack(index.words, axis=1)].ravel(), pa.int32()))
-                found.append(pa.table({"ids": phrases, "n": pa.array(index.counts, pa.int64())}))
-        return pa.concat_tables(found)
 
-    return count
+def _pairs(shard: pa.Table, words: pa.Table) -> pa.Table:
+    """How often a shard has each pair of frequent words, and its text by word ids."""
+    row = shard.to_pylist()[0]
+    ids = np.zeros(row["number"], np.int32)
+    ids[words.column("number").to_numpy()] = words.column("id").to_numpy()
+    text = _without_idle_breaks(ids[_unpacked(row["text"], row["n"])])
+    ids, places = _compact(text)
+    index = PhraseIndex(places, 2)
+    index.extend(right=False)
+    count = len(index.counts)
+    return pa.table({"shard": pa.array(np.full(count + 1, row["shard"]), pa.int64()),
+                     "pair": pa.array([*_pair_keys(*(ids[word] for word in index.words)), None], pa.int64()),
+                     "n": pa.array(np.append(index.counts, len(text)), pa.int64()),
+                     "text": pa.array([None] * count + [_packed(text)], pa.binary())})
+
+
+def _longer_phrases(shard: pa.Table, told: pa.Table) -> pa.Table:
+    """How often a shard has each run of four words, or of three before a break, whose
+    neighbours are frequent pairs."""
+    row = shard.to_pylist()[0]
+    text = _cut_at_rare_pairs(_unpacked(row["text"], row["n"]), pc.list_flatten(told.column("pairs")).to_numpy())
+    ids, places = _compact(text)
+    index = PhraseIndex(places, 4)
+    index.extend(right=False)
+    index.extend(right=True)
+    index.extend(right=True, ends=True)
+    words = [ids[word] for word in index.words]
+    return pa.table({"pair": pa.array(_pair_keys(*words[:2]), pa.int64()), "third": pa.array(words[2], pa.int32()),
+                     "fourth": pa.array(words[3], pa.int32()), "n": pa.array(index.counts, pa.int64())})
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -231,8 +231,8 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return written.withColumn("id", (F.col("place") + F.get(F.array(*starts), part)).cast("int")).drop("place")
 
 
-def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
-                     longest: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                     least: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The words and phrases that occur at least ``least`` times in their language.
 
     Texts are lower-cased (A-Z) and cut into pieces at ``. , ; : ! ?`` and line ends;
@@ -240,9 +240,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     text is empty and a null language ``und``; other columns are ignored, and repeated
     rows count again.  A text has to fit into a task.
 
-    Returns three tables: words (``id``, ``lang``, ``word``, ``n``), phrases of up to
-    ``longest`` words, at least two, words included (``ids``, ``n``), and the number of
-    all words of each language (``lang``, ``n``).
+    Returns three tables: words (``id``, ``lang``, ``word``, ``n``), phrases of one
+    to four words (``ids``, ``n``), and the number of all words of each language
+    (``lang``, ``n``).
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -254,32 +254,46 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     known = (counted.select("shard", "lang", "word", "number")
              .join(broadcast_if_small(words.select("lang", "word", "id"), SMALL_ROWS), ["lang", "word"])
              .select("shard", "number", "id"))
-    # New names, as both sides of the joins below come from the same table.
-    by_shard = (shards.where("text IS NOT NULL")
-                .select(*[F.col(c).alias(c) for c in ("shard", "number", "n", "text")]).groupBy("shard"))
-    pairs = freeze(by_shard.cogroup(known.groupBy("shard")).applyInArrow(
-        _with_text(_pairs, ("shard", "pair", "n")), "shard long, pair long, n long"), "word-pairs")
-    frequent = freeze(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")
-    both = F.array(F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND((1 << 32) - 1).cast("int"))
+    texts = _by_shard(shards, "number", "n", "text")
+    pairs = freeze(texts.cogroup(known.groupBy("shard")).applyInArrow(
+        _with_text(_pairs, "shard", "pair", "n", "text"), "shard long, pair long, n long, text binary"), "word-pairs")
+    frequent = freeze(pairs.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n").alias("n"))
+                      .where(F.col("n") >= least), "frequent-pairs")
+    often = broadcast_if_small(frequent.select("pair", F.lit(True).alias("often")), SMALL_ROWS)
+    told = (pairs.where("pair IS NOT NULL").select("shard", "pair").join(often, "pair", "left")
+            .groupBy("shard").agg(F.collect_list(F.when(F.col("often"), F.col("pair"))).alias("pairs")))
+    runs = (_by_shard(pairs, "n", "text").cogroup(told.groupBy("shard"))
+            .applyInArrow(_with_text(_longer_phrases, "pair", "third", "fourth", "n"),
+                          "pair long, third int, fourth int, n long"))
+    # Runs with the same three words meet once; both lengths are counted there.
+    longer = (runs.repartition("pair", "third")
+              .select("pair", "third", F.explode(F.array_distinct(F.array("fourth", F.lit(0)))).alias("fourth"), "n")
+              .groupBy("pair", "third", "fourth").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    none = F.lit(0)
     phrases = (words.select(F.array("id").alias("ids"), "n")
-               .unionByName(frequent.select(both.alias("ids"), "n")))
-    if longest > 2:
-        often = broadcast_if_small(frequent.select("pair", F.lit(True).alias("often")), SMALL_ROWS)
-        told = (pairs.select("shard", "pair").join(often, "pair", "left")
-                .groupBy("shard").agg(F.collect_list(F.when(F.col("often"), F.col("pair"))).alias("pairs")))
-        longer = (by_shard.cogroup(known.unionByName(told, allowMissingColumns=True).groupBy("shard"))
-                  .applyInArrow(_with_text(_longer_phrases(longest), ("ids", "n")), "ids array<int>, n long"))
-        phrases = phrases.unionByName(longer.groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+               .unionByName(frequent.select(_ids(none, none).alias("ids"), "n"))
+               .unionByName(longer.select(_ids(F.col("third"), F.col("fourth")).alias("ids"), "n")))
     return words, freeze(phrases, "frequent-phrases"), counted.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _with_text(count, columns: tuple[str, ...]):
+def _ids(third: Column, fourth: Column) -> Column:
+    """The word ids of a pair and of up to two more words, 0 for none."""
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND((1 << 32) - 1)
+    return F.array_remove(F.array(first.cast("int"), second.cast("int"), third, fourth), 0)
+
+
+def _by_shard(rows: DataFrame, *columns: str) -> GroupedData:
+    """The shards' texts, under new names as they are joined with rows of the same table."""
+    return rows.where("text IS NOT NULL").select(*[F.col(c).alias(c) for c in ("shard", *columns)]).groupBy("shard")
+
+
+def _with_text(count, *columns: str):
     """``count`` for shards that have a text, as all have; Spark also asks with neither side."""
     return lambda shard, known: count(shard, known) if len(shard) else pa.table({c: [] for c in columns})
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
-                 longest: int = 4, top: int = 2000, covered_percent: int = 80) -> DataFrame:
+                 top: int = 2000, covered_percent: int = 80) -> DataFrame:
     """Each language's ``top`` phrases whose words occur together more than apart.
 
     A phrase with count ``a`` is cut after each word into parts with counts ``l`` and
@@ -290,7 +304,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (the language's
     words) and ``score``.  See :func:`frequent_phrases` for how texts are read.
     """
-    words, counts, totals = frequent_phrases(docs, text_col, lang_col, least, longest)
+    words, counts, totals = frequent_phrases(docs, text_col, lang_col, least)
     phrases = counts.where(F.size("ids") > 1)
     part = lambda side: counts.select(F.col("ids").alias(side), F.col("n").alias(f"n_{side}"))
     score = F.expr("CAST(n AS DECIMAL(20, 0)) * 2000000 DIV (n_head + n_tail)")

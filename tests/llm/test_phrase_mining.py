@@ -63,17 +63,15 @@ def test_collocations_equal_plain_counting(frame, monkeypatch, shard_bytes):
     assert found
 
 
-def test_phrases_of_other_lengths(frame):
+def test_phrase_counts(frame):
     rows = made_up_rows(3)
-    docs = frame(rows, "text string, lang string")
-    for longest in (2, 3, 6):
-        words, phrases, totals = frequent_phrases(docs, least=4, longest=longest)
-        spelled = {r.id: (r.lang, bytes(r.word).decode()) for r in words.collect()}
-        found = {(spelled[r.ids[0]][0], tuple(spelled[i][1] for i in r.ids)): r.n for r in phrases.collect()}
-        plain = plain_counts(rows, longest)
-        assert found == {(lang, p): n for lang, f in plain.items() for p, n in f.items() if n >= 4}
-        assert {r.lang: r.n for r in totals.collect()} == {
-            lang: sum(n for p, n in f.items() if len(p) == 1) for lang, f in plain.items() if f}
+    words, phrases, totals = frequent_phrases(frame(rows, "text string, lang string"), least=4)
+    spelled = {r.id: (r.lang, bytes(r.word).decode()) for r in words.collect()}
+    found = {(spelled[r.ids[0]][0], tuple(spelled[i][1] for i in r.ids)): r.n for r in phrases.collect()}
+    plain = plain_counts(rows, 4)
+    assert found == {(lang, p): n for lang, f in plain.items() for p, n in f.items() if n >= 4}
+    assert {r.lang: r.n for r in totals.collect()} == {
+        lang: sum(n for p, n in f.items() if len(p) == 1) for lang, f in plain.items() if f}
 
 
 def test_no_rows_and_no_frequent_words(frame):
