@@ -58,13 +58,24 @@ def z_score(x: Column, mean: Column, stddev: Column) -> Column:
     return F.try_divide(x - mean, stddev)
 
 
+def computed_once(value: Column, body) -> Column:
+    """``body`` of a value that is computed a single time however often ``body`` uses it.
+
+    Catalyst does not share common subexpressions inside lambda functions; a lambda
+    variable holds its value.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def sole_json_value(text: Column) -> Column:
     """The parsed JSON value of a string that holds exactly one; NULL otherwise.
 
     Parsing it as the only element of an array rejects text after the value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return computed_once(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+        lambda all_: F.when(F.try_variant_get(all_, "$[1]", "variant").isNull(),
+                            F.try_variant_get(all_, "$[0]", "variant")))
 
 
 # How a parsed number or string names its type.
@@ -77,9 +88,13 @@ def json_field(value: Column, path: str, dtype: str) -> Column:
     return F.when(kind.rlike(f"^({_JSON_TYPES[dtype]})$"), F.try_variant_get(value, path, dtype))
 
 
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole string is one JSON object (NULL input gives False)."""
-    return F.coalesce(F.schema_of_variant(sole_json_value(text)).startswith("OBJECT"), F.lit(False))
+    return _is_object(sole_json_value(text))
 
 
 def encode_message(*cols: Column | str) -> Column:
@@ -87,25 +102,24 @@ def encode_message(*cols: Column | str) -> Column:
     return F.encode(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def decode_message(value: Column, schema: T.StructType, float32: bool = False) -> Column:
-    """UTF-8 JSON bytes to a struct, permissively.
+def decode_message(value: Column, schema: T.StructType, float32: bool = False,
+                   flag: str | None = None) -> Column:
+    """UTF-8 JSON bytes to a struct, permissively; each value is parsed once.
 
     A field that is absent or of another JSON type is NULL; a value that is not
     a JSON object gives a struct of NULLs.  ``float32=True`` narrows DOUBLE
     fields to single precision first, which moves epochs by up to a minute.
+    ``flag`` names an extra first field: whether the value is a JSON object.
     """
 
-    def decode(text: Column) -> Column:
-        parsed = sole_json_value(text)
-        decoded = F.from_json(F.when(is_json_object(text), text).otherwise("{}"), schema)
-        fields = []
+    def decode(parsed: Column) -> Column:
+        fields = [_is_object(parsed).alias(flag)] if flag else []
         for field in schema.fields:
-            is_text = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field.name}", "variant")) == "STRING"
-            col = F.when(is_text == F.lit(isinstance(field.dataType, T.StringType)), decoded[field.name])
+            kind = {"bigint": "long"}.get(field.dataType.simpleString(), field.dataType.simpleString())
+            col = json_field(parsed, f"$.{field.name}", kind)
             if float32 and isinstance(field.dataType, T.DoubleType):
                 col = col.cast("float").cast("double")
             fields.append(col.alias(field.name))
         return F.struct(*fields)
 
-    # Built inside an array, the struct is computed once however often its fields are used.
-    return F.element_at(F.transform(F.array(value.cast("string")), decode), 1)
+    return computed_once(sole_json_value(value.cast("string")), decode)
