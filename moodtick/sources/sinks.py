@@ -82,6 +82,15 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest batch that :func:`write_batch` has finished."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=None)
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All micro-batches written by :func:`write_batch`, without the batch column."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
