@@ -24,6 +24,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(spark, table_path(root, name), schemas.TABLES[name])
 
 
+def register_batches(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                     above: list[str] = ()) -> DataFrame:
+    """Make a catalog table of the micro-batches below ``path`` and read it.
+
+    ``above`` names the folder levels over ``batch=<id>``.  The table is external:
+    registering it again, as after new batches, leaves the files alone."""
+    levels = [*above, "batch bigint"]
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({', '.join([*columns, *levels])}) USING parquet "
+              f"PARTITIONED BY ({', '.join(level.split()[0] for level in levels)}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name).select(*schema.fieldNames())
+
+
 def raw_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_posts")
 
