@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.llm.shingles import SHINGLE_WORDS
-from moodtick.llm.words import hash_words, parts, whole_windows, window_hashes
+from moodtick.llm.words import Words, hash_words, parts, whole_windows, window_hashes
 
 RADIUS = 20
 BLOCK_BITS = 8
@@ -74,10 +74,14 @@ class Benchmark:
         words = hash_words(pa.array(texts, pa.string()), lower=True)
         shingles = window_hashes(words.hashes, SHINGLE_WORDS)
         by_length = defaultdict(list)
+        self.short = defaultdict(lambda: defaultdict(list))
         for i, (item, count) in enumerate(zip(ids, words.counts)):
             if count >= SHINGLE_WORDS:
                 low = words.first[i]
                 by_length[int(count)].append((item, shingles[low:low + count - SHINGLE_WORDS + 1]))
+            elif count:
+                own = words.hashes[words.first[i]:words.first[i + 1]]
+                self.short[int(count)][int(window_hashes(own, int(count))[0])].append(item)
         self.lengths = {n: FingerprintIndex(items) for n, items in by_length.items()}
         entries = [(int(s), n) for n, items in by_length.items() for _, own in items for s in own]
         self.lengths_of = defaultdict(set)
@@ -100,8 +104,24 @@ class Benchmark:
             low, high = words.first[text], words.first[text + 1]
             own = shingles[low:high - SHINGLE_WORDS + 1]
             found[text] = self._matches(own, hits[owners == text] - low)
+        for count, items in self.short.items():
+            self._add_short(words, count, items, found)
         return found
 
+    @staticmethod
+    def _add_short(words: Words, count: int, items: dict[int, list[int]], found: list[list[dict]]) -> None:
+        """Add the items of ``count`` words, too few for a shingle, where all their words follow each other."""
+        runs = window_hashes(words.hashes, count)
+        places = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)) & whole_windows(words, count))
+        seen = set()
+        for place, text in zip(places, np.searchsorted(words.first, places, side="right") - 1):
+            run = int(runs[place])
+            if (text, run) not in seen:
+                seen.add((text, run))
+                found[text] += [{"item_id": item, "similarity": 1.0, "first_word": int(place - words.first[text]),
+                                 "n_words": count} for item in items[run]]
+                found[text].sort(key=lambda match: match["item_id"])
+
     def _matches(self, shingles: np.ndarray, hits: np.ndarray) -> list[dict]:
         near = defaultdict(list)
         for hit in hits:
@@ -156,8 +176,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame, id_col: str = "item_id
     text, has a similarity of at least ``threshold``: the Jaccard similarity of all runs of five words (A-Z
     folded to a-z), weighted by how often they occur.  Each item is reported
     once with its most similar window, the first of equals.  Null or empty
-    texts hold nothing; items with a null id, a null text or under five words
-    are never found.  Repeated ids count as one item.
+    texts hold nothing; items with a null id or without words are never found.
+    An item of under five words is held if all its words follow each other.  Repeated ids count as one item.
 
     The benchmark goes to the tasks in parts of at most ``PART_BYTES`` of text,
     one column expression each, so any benchmark fits.

@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,19 +48,32 @@ def load_tokenizer(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_encoder(definition: str) -> Callable[[str], list[int]]:
+    """Encodes texts of any kind; those that tiktoken can't split go to the tokenizers library."""
+    fast, sure = load_tokenizer(definition), tokenizers.Tokenizer.from_str(definition)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # white space by the million overflows its matcher
+            return sure.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def _pieces(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
     """Full windows and remainders of every document, with their checksums."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
+        encode = token_encoder(definition)
         for batch in batches:
             for part in parts(batch.column("text")):
                 rows = []
                 for row in range(part.start, part.stop):
                     text = batch.column("text")[row].as_py() or ""
-                    ids = np.array([*tokenizer.encode(text, allowed_special="all"), END_ID], "<u4")
+                    ids = np.array([*encode(text), END_ID], "<u4")
                     rows += [(row, low, min(window, len(ids) - low), zlib.crc32(ids[low:low + window]), len(ids))
                              for low in range(0, len(ids), window)]
                 row, *numbers = np.array(rows, np.int64).T

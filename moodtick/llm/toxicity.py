@@ -92,6 +92,11 @@ class ToxicityModel:
         self.number[features] = np.arange(len(features))
         self.weights = weights
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether the labels taught anything; if not, all texts score alike."""
+        return len(self.weights) > 1
+
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic; null and empty texts get the base rate."""
         number, weights = self.number, self.weights

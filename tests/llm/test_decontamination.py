@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from moodtick.llm import decontamination
 
 
-def grams(words):
-    return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+def grams(words, width):
+    return Counter(tuple(words[i:i + width]) for i in range(len(words) - width + 1))
 
 
 def brute_force(text, items):
     words, held = (text or "").lower().split(), {}
     for item, passage in items:
         wanted = (passage or "").lower().split()
-        size = min(len(words), len(wanted))
-        for i in range(len(words) - size + 1 if size >= 5 else 0):
-            a, b = grams(words[i:i + size]), grams(wanted)
+        size, width = min(len(words), len(wanted)), min(5, len(wanted))
+        for i in range(len(words) - size + 1 if size >= max(width, 1) else 0):
+            a, b = grams(words[i:i + size], width), grams(wanted, width)
             similarity = (a & b).total() / (a | b).total()
             if similarity >= 0.8 and similarity > held.get(item, (0,))[0]:
                 held[item] = (similarity, i, size)
@@ -60,6 +60,17 @@ def test_text_shorter_than_the_item(frame):
     assert {tuple(r) for r in found} == {(0, 7, 25 / 26, 0, 29), (1, 7, 21 / 26, 0, 25), (4, 7, 25 / 26, 0, 29)}
 
 
+def test_items_of_few_words(frame):
+    texts = ["say Open Sesame now, open sesame now", "open sesame", "sesame open", None, "now"]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = frame([(3, "open sesame NOW"), (2, "now"), (1, "open sesame"), (4, " "), (5, "open sesame")],
+                      "item_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.benchmark_matches(docs.text, benchmark))).collect()
+    assert [tuple(r) for r in sorted(found)] == [
+        (0, 1, 1.0, 1, 2), (0, 2, 1.0, 6, 1), (0, 3, 1.0, 4, 3), (0, 5, 1.0, 1, 2),
+        (1, 1, 1.0, 0, 2), (1, 5, 1.0, 0, 2), (4, 2, 1.0, 0, 1)]
+
+
 def test_index_gives_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(1)
     items = [(i, rng.integers(1 << 63, size=20, dtype=np.uint64)) for i in range(40)]

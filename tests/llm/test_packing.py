@@ -61,3 +61,13 @@ def test_fast_tokenizer_gives_the_same_ids():
     for _ in range(3000):
         text = "".join(rng.choice(pieces) for _ in range(rng.randrange(12)))
         assert fast.encode(text, allowed_special="all") == slow.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_two_million_spaces(frame):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+    pieces = packing.pack_documents(frame([(1, text)], "doc_id long, text string")).collect()
+    assert sum(p.length for p in pieces) == len(ids) == pieces[0].doc_tokens
+    for p in pieces:
+        assert zlib.crc32(np.array(ids[p.start:p.start + p.length], "<u4").tobytes()) == p.ids_crc32
