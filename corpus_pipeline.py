@@ -25,9 +25,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose toxicity score stays below ``TOXIC_FROM``."""
+    """Documents whose toxicity score stays below ``TOXIC_FROM``; all of them if the labels
+    can't tell toxic texts from others.  Null and empty texts get the base rate."""
     model = train_toxicity(labelled_texts(docs, _table(spark, root, "labels")))
-    return docs.where(model.score(docs["text"]) < TOXIC_FROM)
+    return docs.where(model.score(docs["text"]) < TOXIC_FROM) if model.tells_apart else docs
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
