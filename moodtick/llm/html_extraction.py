@@ -35,6 +35,12 @@ ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "sponsor", "sponsored", "subscribe"}
+# Words that say in what state an element is, as in ``comments-open`` on a whole article.
+STATES = {"open", "closed", "enabled", "disabled", "on", "off", "has", "with", "without", "no", "count"}
+# Elements whose end tag may be left out: they end where one of these begins, or where the
+# element around them ends.  A paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
+            "th": {"td", "th", "tr"}, "option": {"option"}}
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that do not start a new block of text.
@@ -43,9 +49,11 @@ INLINE = {
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MARKED = {"article", "main"}
 
+# A tag or quoted value that is never closed goes on to the end of the page.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text><|[^<]+)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*(?:>|\Z).*?(?:</(?P=unseen)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^'\">])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)|(?P<text><|[^<]+)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -77,23 +85,43 @@ class Weights:
         return self.words.get(token.key, self.words.get(plain, 1.0)) * len(token.text.split())
 
 
+def _aside_name(attributes: str) -> str:
+    """The word in an element's names that marks it as no part of an article, if any."""
+    given = " ".join(filter(None, sum(NAMES.findall(attributes), ()))) if attributes else ""
+    named = [set(re.split(r"[^a-z]+", name)) for name in given.lower().split()]
+    return min((word for words in named if not words & STATES for word in words & ASIDE_NAMES), default="")
+
+
 def tokenize(page: str) -> list[Token]:
-    """Text pieces and tags in page order, without comments and unseen elements."""
+    """Text pieces and tags in page order, without comments and unseen elements.
+
+    End tags that the page leaves out are put in where browsers see them."""
     tokens, around = [], [("", "")]
+
+    def close() -> str:
+        name, _ = around.pop()
+        tokens.append(Token(name=name, end=True, key="/" + name))
+        return name
+
     for match in TOKEN.finditer(page):
         if match["text"]:
             tokens.append(Token(text=match["text"], key=around[-1][1]))
         elif match["name"]:
             name, end = match["name"].lower(), bool(match["end"])
-            given = " ".join(filter(None, sum(NAMES.findall(match["rest"]), ()))) if match["rest"] else ""
-            names = set(re.split(r"[^a-z]+", given.lower())) & ASIDE_NAMES
-            key = "/" * end + name + "." * bool(names) + min(names, default="")
-            tokens.append(Token(name=name, end=end, key=key, aside=name in ASIDE or bool(names)))
+            marked = _aside_name(match["rest"])
+            key = "/" * end + name + "." * bool(marked) + marked
+            block = name not in VOID and name not in INLINE
             if end and any(name == other for other, _ in around):
-                while around.pop()[0] != name:
-                    pass
-            elif not end and name not in VOID and name not in INLINE:
+                while around[-1][0] != name:
+                    close()
+                around.pop()
+            elif not end and block:
+                if around[-1][0] == "p" or name in ENDED_BY.get(around[-1][0], ()):
+                    close()
+                    if name in ENDED_BY.get(around[-1][0], ()):
+                        close()
                 around.append((name, key))
+            tokens.append(Token(name=name, end=end, key=key, aside=name in ASIDE or bool(marked)))
     return tokens
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+import pytest
 
 from moodtick.llm.html_extraction import Weights, extract_main_text, learn_weights, main_text, train_extractor
 
@@ -31,6 +34,19 @@ def test_blocks_references_and_asides():
     assert main_text(source, Weights()) == "A & B\n\none two three <x>\n\nfour five six"
 
 
+def test_names_of_states_and_left_out_end_tags():
+    source = ("<article><h1>A fine title</h1><div class='post comments-open'><p>one two<p class='notice'>skip this"
+              "<p>three four<ul><li class=ad>buy<li>five</ul><p>six</div></article>")
+    assert main_text(source, Weights()) == "A fine title\n\none two\n\nthree four\n\nfive\n\nsix"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", "<svg ", "</ ", "<!-- ", "< ", '"<b '])
+def test_tags_that_never_close_take_one_pass(piece):
+    began = time.monotonic()
+    assert main_text("<p>some words</p>" + piece * 300_000, Weights()).startswith("some words")
+    assert time.monotonic() - began < 5
+
+
 def test_odd_pages(frame):
     rng = random.Random(2)
     rows = [(0, None), (1, ""), (2, "<p>"), (3, "a < b"), (4, "<script>never closed"), (5, page(rng)[0])]
