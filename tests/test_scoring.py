@@ -75,3 +75,15 @@ def test_label_agreement_counts_every_row(spark):
     total = duckdb.sql(f"SELECT count(*) FROM '{root}/raw_posts.parquet'").fetchall()[0][0]
     assert sum(r.row_count for r in rows) == total
     assert all(r.rescored_label in ("positive", "negative", "neutral") for r in rows)
+
+
+def test_a_lexicon_of_200000_words(spark):
+    letters = "abcdefghijklmnopqrst"
+    spelled = lambda i: "w" + "".join(letters[i // 20 ** k % 20] for k in range(5))
+    polar = {spelled(i): (i % 201 - 100) / 100 for i in range(200_000)} | SMALL.polar
+    large = Lexicon(polar, SMALL.intensifiers, SMALL.negators)
+    texts = [f"{spelled(i * 37)} not very {spelled(i * 91)} plain {spelled(i)}" for i in range(2000)]
+    texts += [text for text, _ in HAND_CASES]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    for row in rows.select("text", polarity(F.col("text"), large).alias("s")).collect():
+        assert row.s == pytest.approx(score(row.text, large.polar, large.intensifiers, large.negators), abs=1e-12)
