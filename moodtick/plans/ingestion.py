@@ -3,6 +3,8 @@ to price rows, and the health reports that explain what was dropped."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,38 @@ def published_post_ids(records: DataFrame) -> DataFrame:
     return decoded.filter(F.col("decodable") & F.col("post_id").isNotNull()).select("post_id")
 
 
+def index_published_ids(spark: SparkSession, topic: list[broker.TopicSource], folder: str) -> DataFrame:
+    """The post ids on a topic, from an index below ``folder`` that reads each record once.
+
+    Every call adds what has arrived since the last one, so the topic's history is not
+    decoded again.  ``topic`` lists the places that hold its records, always in the same order."""
+    found = []
+    for number, source in enumerate(topic):
+        ids = published_post_ids(broker.read_topic_stream(spark, source, [broker.POST_TOPIC]))
+        (ids.writeStream.queryName(f"index_ids_{number}").format("parquet").option("path", f"{folder}/ids-{number}")
+         .option("checkpointLocation", f"{folder}/progress-{number}").trigger(availableNow=True)
+         .start().awaitTermination())
+        found.append(sinks.read_table_or_empty(spark, f"{folder}/ids-{number}", ids.schema))
+    return reduce(DataFrame.unionByName, found)
+
+
 def collect_and_publish(spark: SparkSession, responses: DataFrame, watchlist: DataFrame,
-                        source: broker.TopicSource, sink: sinks.TopicSink) -> int:
+                        source: broker.TopicSource, sink: sinks.TopicSink, index: str | None = None) -> int:
     """Turn landed search responses into new post messages and publish them.
 
     Ids already on the topic (in the broker's records or in earlier runs'
     output at ``sink``) count as seen, so rerunning publishes nothing twice.
-    Returns the number of messages published.
+    ``index`` is a folder that keeps the seen ids from run to run; without it the
+    topic is decoded whole.  Returns the number of messages published.
     """
-    seen = published_post_ids(broker.read_topics(spark, source, [broker.POST_TOPIC]))
-    if sink.path:
-        seen = seen.unionByName(published_post_ids(
-            sinks.read_published(spark, sink, broker.POST_TOPIC)
-            .select("topic", F.lit(None).cast("int").alias("topic_partition"),
-                    F.lit(None).cast("long").alias("topic_offset"),
-                    F.lit(None).cast("timestamp").alias("broker_ts"), "value")))
+    topic = [source]
+    if sink.path and sinks.path_exists(spark, sink.path):
+        topic.append(broker.TopicSource(path=sink.path))
+    if index:
+        seen = index_published_ids(spark, topic, index)
+    else:
+        seen = reduce(DataFrame.unionByName, [
+            published_post_ids(broker.read_topics(spark, place, [broker.POST_TOPIC])) for place in topic])
     messages = ingest.collect_posts(parse_post_listings(responses), watchlist, seen)
     return sinks.publish(messages, broker.POST_TOPIC, sink)
 

@@ -52,7 +52,8 @@ def landed_to_marts(spark: SparkSession, inputs: LandedInputs, folder: str, data
     sentiment-versus-price model.
     """
     published = sinks.TopicSink(path=f"{folder}/published-posts")
-    collect_and_publish(spark, inputs.search_responses, inputs.watchlist, inputs.records, published)
+    collect_and_publish(spark, inputs.search_responses, inputs.watchlist, inputs.records, published,
+                        index=f"{folder}/seen-ids")
     scorer = lexicon_scorer(inputs.lexicon)
     out = lambda table, origin: topics.StreamOutput(f"{folder}/{table}/origin={origin}",
                                                     f"{folder}/progress/{table}-{origin}")

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 
 from moodtick.plans import ingestion
+from moodtick.session import job_folder
+from moodtick.sources import broker, sinks, tables
 from tests.conftest import data_root
 
 ROOTS = ["sf0.01", "odd"]
@@ -248,3 +250,21 @@ def test_listings_keep_every_element_and_only_fields_of_the_right_type(spark):
     assert [(r.response_id, r.position, r.post_id, r.title, r.score, r.created_utc) for r in rows] == [
         (0, 0, None, None, None, None), (0, 1, "p1", None, None, 12.5), (0, 2, None, None, None, None),
         (0, 3, None, None, None, None), (0, 4, None, None, 2, None)]
+
+
+def test_an_index_of_seen_ids_publishes_the_same_posts(spark):
+    root = data_root("sf0.01")
+    published = []
+    for index in (None, job_folder(spark, "seen-ids")):
+        sink = sinks.TopicSink(path=job_folder(spark, "topic"))
+        collect = lambda part: ingestion.collect_and_publish(
+            spark, tables.search_responses(spark, root).where(part), tables.watchlist(spark, root),
+            broker.landed_source(root), sink, index)
+        counts = [collect("response_id % 2 = 0"), collect("true"), collect("true")]
+        assert counts[0] and counts[1] and not counts[2]
+        ids = ingestion.published_post_ids(broker.read_topics(spark, broker.TopicSource(path=sink.path),
+                                                              [broker.POST_TOPIC]))
+        published.append((counts, sorted(r.post_id for r in ids.collect())))
+    assert published[0] == published[1]
+    progress = spark.read.text(f"{index}/progress-0/offsets").where("value LIKE '%logOffset%'")
+    assert progress.count() == 1  # the topic was read in one batch, by the first of the three runs
