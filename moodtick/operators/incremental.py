@@ -37,8 +37,10 @@ UPSERT_SCHEMA = T.StructType(schemas.STAGED_POSTS.fields + [
     T.StructField("raw_ingested_at", T.DoubleType()),
     T.StructField("raw_timestamp", T.DoubleType()),
     T.StructField(BUCKET_COLUMN, T.IntegerType())])
+# False on the one row that holds the place of a partition without rows.
+PRESENT = "present"
 HOURLY_TABLE_SCHEMA = T.StructType(schemas.HOURLY_SENTIMENT.fields + [
-    T.StructField(HOUR_COLUMN, T.LongType())])
+    T.StructField(PRESENT, T.BooleanType()), T.StructField(HOUR_COLUMN, T.LongType())])
 
 
 def id_bucket(post_id: Column, buckets: int = ID_BUCKETS) -> Column:
@@ -113,22 +115,40 @@ def merge_staged(spark: SparkSession, path: str, batch_raw: DataFrame,
     return count
 
 
-def _hour_key(window_hour: Column) -> Column:
+def hour_key(window_hour: Column) -> Column:
     return F.floor(tf.timestamp_to_seconds(window_hour) / tf.SECONDS_PER_HOUR).cast("long")
 
 
+def write_parts(rows: DataFrame, path: str, part: str, touched: DataFrame | None = None) -> None:
+    """Write a table partitioned by column ``part``: whole, or only the ``touched`` parts.
+
+    A touched part without rows keeps one row that is not ``present``, so that its old
+    rows don't survive; :func:`read_parts` leaves it out.  Rows are dealt by part first,
+    large parts over several tasks, so that each part gets few files."""
+    rows = rows.withColumn(PRESENT, F.lit(True))
+    if touched is not None:
+        rows = rows.unionByName(touched.select(part).distinct().withColumn(PRESENT, F.lit(False)),
+                                allowMissingColumns=True)
+    (rows.hint("rebalance", F.col(part)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if touched is None else "dynamic").partitionBy(part).parquet(path))
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, part: str, kind: str) -> DataFrame:
+    """The rows of a table of :func:`write_parts`, with the partition column last."""
+    full = T.StructType([*schema.fields]).add(PRESENT, "boolean").add(part, kind)
+    return spark.read.schema(full).parquet(path).where(PRESENT).drop(PRESENT)
+
+
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
     """Write an hourly sentiment table partitioned by hour, replacing ``path``."""
-    (hourly.withColumn(HOUR_COLUMN, _hour_key(F.col("window_hour")))
-     .write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(path))
+    write_parts(hourly.withColumn(HOUR_COLUMN, hour_key(F.col("window_hour"))), path, HOUR_COLUMN)
 
 
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
-            .select(*[f.name for f in schemas.HOURLY_SENTIMENT.fields]))
+    return read_parts(spark, path, schemas.HOURLY_SENTIMENT, HOUR_COLUMN, "long").drop(HOUR_COLUMN)
 
 
-def _match_keys(df: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+def match_keys(df: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
     """Semi- or anti-join ``df`` with ``keys`` on ``columns``, NULLs equal.
 
     The key side's columns are renamed first, so frames derived from the
@@ -170,39 +190,32 @@ def recompute_buckets(raw: DataFrame, buckets: DataFrame) -> DataFrame:
     valid = aggregates.with_window_hour(
         staging.valid_posts(raw).withColumn("post_timestamp",
                                             tf.epoch_to_timestamp(F.col("timestamp"))))
-    in_bucket = _match_keys(valid, keys, aggregates.HOURLY_KEYS, "left_semi")
+    in_bucket = match_keys(valid, keys, aggregates.HOURLY_KEYS, "left_semi")
     ids = in_bucket.select("post_id").distinct()
     staged = aggregates.with_window_hour(
         staging.staged_posts(raw.join(ids, "post_id", "left_semi")))
-    staged = _match_keys(staged, keys, aggregates.HOURLY_KEYS, "left_semi").drop("window_hour")
+    staged = match_keys(staged, keys, aggregates.HOURLY_KEYS, "left_semi").drop("window_hour")
     return aggregates.hourly_sentiment(staged)
 
 
-def refresh_hourly(spark: SparkSession, path: str, old_raw: DataFrame, batch: DataFrame) -> int:
+def refresh_hourly(spark: SparkSession, path: str, old_raw: DataFrame, batch: DataFrame,
+                   touched: DataFrame | None = None) -> int:
     """Bring the hourly table at ``path`` (built from ``old_raw``) up to date
     with ``batch``, rewriting only the hour partitions of touched buckets.
 
-    Returns the number of rewritten hour partitions.
+    ``touched`` are these buckets where the caller knows them already.  Returns the
+    number of rewritten hour partitions.
     """
-    touched = freeze(touched_buckets(old_raw, batch), "touched-buckets")
+    if touched is None:
+        touched = freeze(touched_buckets(old_raw, batch), "touched-buckets")
     fresh = recompute_buckets(old_raw.unionByName(batch), touched)
-    hours = touched.select(_hour_key(F.col("window_hour")).alias(HOUR_COLUMN)).distinct()
-    stored = spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
-    stored = _match_keys(stored, broadcast_if_small(hours), [HOUR_COLUMN], "left_semi")
-    kept = _match_keys(stored, broadcast_if_small(touched), aggregates.HOURLY_KEYS, "left_anti")
+    hours = touched.select(hour_key(F.col("window_hour")).alias(HOUR_COLUMN)).distinct()
+    stored = read_parts(spark, path, schemas.HOURLY_SENTIMENT, HOUR_COLUMN, "long")
+    stored = match_keys(stored, broadcast_if_small(hours), [HOUR_COLUMN], "left_semi")
+    kept = match_keys(stored, broadcast_if_small(touched), aggregates.HOURLY_KEYS, "left_anti")
     content = freeze(kept.drop(HOUR_COLUMN).unionByName(fresh)
-                     .withColumn(HOUR_COLUMN, _hour_key(F.col("window_hour"))), "hourly-refresh")
+                     .withColumn(HOUR_COLUMN, hour_key(F.col("window_hour"))), "hourly-refresh")
     rewritten = hours.count()
     if rewritten:
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOUR_COLUMN).parquet(path))
-    # An hour whose every bucket emptied has no row to write; overwrite its
-    # partition with no rows so stale buckets do not survive.
-    emptied = _match_keys(hours, content.select(HOUR_COLUMN).distinct(), [HOUR_COLUMN],
-                          "left_anti")
-    for row in emptied.toLocalIterator():
-        part = ("__HIVE_DEFAULT_PARTITION__" if row[HOUR_COLUMN] is None
-                else str(row[HOUR_COLUMN]))
-        (spark.createDataFrame([], schemas.HOURLY_SENTIMENT)
-         .write.mode("overwrite").parquet(f"{path}/{HOUR_COLUMN}={part}"))
+        write_parts(content, path, HOUR_COLUMN, hours)
     return rewritten
