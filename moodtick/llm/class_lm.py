@@ -1,10 +1,10 @@
 """Class-based n-gram language model: scores texts by word classes and their order.
 
-The most frequent words are grouped by exchange clustering: each word moves to the
-class in which the corpus becomes likeliest, until none moves.  Every other word
-with enough occurrences then takes the class that fits its neighbours best, and the
-rarest words share one class.  A word's probability is that of its class after the
-class before it, times that of the word within its class.
+Words are grouped by exchange clustering: each moves to the class in which the
+corpus becomes likeliest.  The most frequent words settle first, among themselves.
+Then all words with enough occurrences join, and go on moving in sweeps over the
+whole corpus; the rarest words share one class.  A word's probability is that of its
+class after the class before it, times that of the word within its class.
 
 Word counts follow the corpus, so they stay distributed: chunks of text send their
 distinct words to buckets and get the corpus counts and classes of just those words.
@@ -12,15 +12,13 @@ distinct words to buckets and get the corpus counts and classes of just those wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.llm import chunks
-from moodtick.llm.words import Words, hash_words, parts
+from moodtick.llm.words import Words, hash_words
 from moodtick.session import freeze
 
 FREQUENT_WORDS = 400
@@ -29,9 +27,14 @@ LEAST_COUNT = 5
 SWEEPS = 20
 PRIOR = 5.0
 
+# Sweeps over all words end after so many, or when a smaller share of the words moves.
+CORPUS_SWEEPS = 8
+SETTLED = 0.01
+
 # Classes after the learned ones: words seen too rarely for a class, and text ends.
 RARE, END = CLASSES, CLASSES + 1
 ALL_CLASSES = CLASSES + 2
+GAIN_ROWS = 1 << 16
 
 
 def _f(counts: np.ndarray) -> np.ndarray:
@@ -148,18 +151,154 @@ COUNT_ANSWER = ("bucket int, chunk int, counts binary, total long, seen long, ra
                 "best array<struct<word: long, count: long>>")
 
 
-def _pair_counts(frame: DataFrame) -> dict[tuple[int, int], int]:
-    rows = frame.groupBy("before", "after").agg(F.sum("count").alias("count")).collect()
-    return {(r.before, r.after): r["count"] for r in rows}
+def _pairs(labels: np.ndarray, kinds: int) -> pa.Table:
+    """How often each label follows each other one; the last label ends every text."""
+    before = np.roll(labels, 1)
+    counts = np.bincount(before * kinds + labels, minlength=1)
+    codes = np.flatnonzero(counts)
+    return pa.table({"before": codes // kinds, "after": codes % kinds, "count": counts[codes]})
 
 
-def _pairs(labels: np.ndarray, owners: np.ndarray, train: np.ndarray, end: int) -> pa.Table:
-    """How often each label follows each other one in the training texts."""
-    before = np.roll(labels, 1)
-    before[:1] = end
-    kept = train[owners]
-    codes, counts = np.unique(before[kept] * (end + 1) + labels[kept], return_counts=True)
-    return pa.table({"before": codes // (end + 1), "after": codes % (end + 1), "count": counts.astype(np.int64)})
+def _pair_table(pairs: DataFrame, kinds: int) -> np.ndarray:
+    table = np.zeros((kinds, kinds))
+    for row in pairs.groupBy("before", "after").agg(F.sum("count").alias("count")).collect():
+        table[row.before, row.after] = row["count"]
+    return table
+
+
+class _Coded:
+    """The training texts of a chunk as numbers of its common words, and their classes.
+
+    After the common words, one number stands for all others and one for text ends.
+    """
+
+    def __init__(self, table: pa.Table, buckets: int, answers: pa.Table | None, start: tuple[np.ndarray, np.ndarray]):
+        row = table.select(["chunk", "keys", "codes"]).to_pylist()[0]
+        self.number = row["chunk"]
+        self.keys, self.codes = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["codes"], np.int32)
+        self.bounds = chunks.cut(chunks.bucket_of(self.keys, buckets), buckets)
+        self.classes = np.full(len(self.keys), RARE, np.uint8)
+        if answers is None:
+            first, classes = start
+            known = chunks.among(self.keys, first)
+            self.classes[known] = classes[np.searchsorted(first, self.keys[known])]
+        else:
+            for bucket, classes in zip(answers.column("bucket").to_pylist(), answers.column("classes").to_pylist()):
+                self.classes[self.bounds[bucket]:self.bounds[bucket + 1]] = np.frombuffer(classes, np.uint8)
+
+    def labels(self) -> np.ndarray:
+        return np.append(self.classes, [RARE, END]).astype(np.int64)[self.codes]
+
+    def neighbours(self) -> pa.Table:
+        """To each bucket: its words, their classes, and how often which class is before and after them."""
+        label = self.labels()
+        at = np.flatnonzero(self.codes < len(self.keys))
+        word = self.codes[at].astype(np.int64) * 2 * ALL_CLASSES
+        spots, times = np.unique(np.concatenate([word + label[at - 1], word + ALL_CLASSES + label[(at + 1) % max(len(label), 1)]]),
+                                 return_counts=True)
+        first = np.searchsorted(spots, np.arange(len(self.keys) + 1) * 2 * ALL_CLASSES)
+        sides, sizes, times = (spots % (2 * ALL_CLASSES)).astype(np.uint8), np.diff(first).astype(np.uint8), times.astype(np.int32)
+        filled = [b for b in range(len(self.bounds) - 1) if self.bounds[b] < self.bounds[b + 1]]
+        words = [slice(self.bounds[b], self.bounds[b + 1]) for b in filled]
+        spans = [slice(first[w.start], first[w.stop]) for w in words]
+        columns = {"keys": (self.keys, words), "classes": (self.classes, words), "sizes": (sizes, words),
+                   "sides": (sides, spans), "times": (times, spans)}
+        return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array([self.number] * len(filled), pa.int32()),
+                         **{name: pa.array([values[part].tobytes() for part in cuts], pa.binary())
+                            for name, (values, cuts) in columns.items()}})
+
+
+NEIGHBOURS = "bucket int, chunk int, keys binary, classes binary, sizes binary, sides binary, times binary"
+CLASSES_FOUND = "bucket int, chunk int, classes binary, moved long, words long, sizes array<bigint>"
+
+
+def exchange_gains(word: np.ndarray, side: np.ndarray, times: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log likelihood that each word would add to each class, were it taken out of its own.
+
+    Row by row, ``word`` has ``times`` neighbours of one class before it (``side`` is
+    that class) or after it (``side`` is the class plus the number of all classes).
+    Rows are in order of ``word``, and every word has some.  Cells that a word shares
+    with itself count as those of its neighbours do.
+    """
+    def more(cells: np.ndarray, by: np.ndarray) -> np.ndarray:
+        return _f(cells + by) - _f(cells)
+
+    learned = np.arange(CLASSES)
+    gains = np.zeros((len(own), CLASSES))
+    cells = np.concatenate([table[:, :CLASSES], table[:CLASSES].T])
+    amount = np.bincount(word, times * (side < ALL_CLASSES), len(own))[:, None]
+    at_home = own[:, None] == learned
+    for low in range(0, len(word), GAIN_ROWS):
+        part = slice(low, low + GAIN_ROWS)
+        by = times[part, None].astype(float)
+        found = more(np.maximum(cells[side[part]] - by * at_home[word[part]], 0), by)
+        first = np.flatnonzero(np.diff(word[part], prepend=-1))
+        gains[word[part][first]] += np.add.reduceat(found, first)
+    for sums in (table.sum(axis=1)[:CLASSES], table.sum(axis=0)[:CLASSES]):
+        gains -= more(np.maximum(sums - amount * at_home, 0), amount)
+    return gains
+
+
+def _move(messages: pa.Table, table: np.ndarray, sweep: int) -> pa.Table:
+    """Let the words of a bucket move, and tell each chunk the classes of its words.
+
+    Words that follow each other would undo each other's moves, so after the first
+    sweep every other word stays, in turn.
+    """
+    rows = messages.to_pylist()
+
+    def all_of(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(r[name], kind) for r in rows])
+
+    keys, place = np.unique(all_of("keys", np.uint64), return_inverse=True)
+    own = np.zeros(len(keys), np.int64)
+    own[place] = all_of("classes", np.uint8)
+    spots = np.repeat(place, all_of("sizes", np.uint8)) * 2 * ALL_CLASSES + all_of("sides", np.uint8)
+    spots, times, _ = _sum_by_key(spots, all_of("times", np.int32))
+    word, side = spots // (2 * ALL_CLASSES), spots % (2 * ALL_CLASSES)
+    gains = exchange_gains(word, side, times, own, table)
+    best = gains.argmax(axis=1)
+    settled = own < CLASSES
+    stays = gains[np.arange(len(keys)), np.minimum(own, CLASSES - 1)] + 1e-9 >= gains.max(axis=1)
+    stays |= (keys + np.uint64(sweep)) % np.uint64(2) == 0
+    chosen = np.where(settled & stays, own, best)
+    total = np.bincount(word, times * (side < ALL_CLASSES), len(keys))
+    sizes = np.stack([np.bincount(chosen, total, CLASSES), np.bincount(chosen, minlength=CLASSES)]).astype(np.int64)
+    parts = np.split(chosen[place].astype(np.uint8), np.cumsum([len(r["keys"]) // 8 for r in rows])[:-1])
+    return pa.table({
+        "bucket": pa.array([rows[0]["bucket"]] * (len(rows) + 1), pa.int32()),
+        "chunk": pa.array([r["chunk"] for r in rows] + [None], pa.int32()),
+        "classes": pa.array([p.tobytes() for p in parts] + [None], pa.binary()),
+        "moved": pa.array([None] * len(rows) + [int((chosen != own).sum())], pa.int64()),
+        "words": pa.array([None] * len(rows) + [len(keys)], pa.int64()),
+        "sizes": pa.array([None] * len(rows) + [sizes.ravel().tolist()], pa.list_(pa.int64()))})
+
+
+def exchange_in_corpus(coded: DataFrame, buckets: int, start: tuple[np.ndarray, np.ndarray],
+                       steps: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Exchange all common words: their classes by chunk and bucket, and the class pairs.
+
+    ``start`` has the words that have a class already, in order, and their classes;
+    ``steps`` counts the class pairs under them.  In each sweep every word weighs its
+    move against the pairs counted under all words' present classes.
+    """
+    by_chunk, found = coded.groupBy("chunk"), None
+    for sweep in range(CORPUS_SWEEPS):
+        if found is None:
+            messages = by_chunk.applyInArrow(lambda t: _Coded(t, buckets, None, start).neighbours(), NEIGHBOURS)
+        else:
+            messages = by_chunk.cogroup(answers).applyInArrow(
+                lambda t, a: _Coded(t, buckets, a, start).neighbours(), NEIGHBOURS)
+        found = freeze(messages.groupBy("bucket").applyInArrow(
+            lambda t: _move(t, steps, sweep), CLASSES_FOUND), "classes")
+        answers = found.where("chunk is not null").select("bucket", "chunk", "classes").groupBy("chunk")
+        steps = _pair_table(by_chunk.cogroup(answers).applyInArrow(
+            lambda t, a: _pairs(_Coded(t, buckets, a, start).labels(), ALL_CLASSES),
+            "before long, after long, count long"), ALL_CLASSES)
+        moved, words = found.agg(F.sum("moved"), F.sum("words")).first()
+        if (moved or 0) <= SETTLED * (words or 0):
+            break
+    return found, steps
 
 
 def score_documents(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,90 +331,37 @@ def score_documents(docs: DataFrame, is_training: Column, id_col: str = "doc_id"
     frequent = np.array([r.word for r in best], np.int64).view(np.uint64)
     by_hash = np.argsort(frequent)
 
-    def number(own: _Chunk, others: int) -> np.ndarray:
-        """Each distinct word's place among the frequent ones."""
-        numbers = np.full(len(own.distinct), others)
-        common = chunks.among(own.distinct, frequent[by_hash])
-        numbers[common] = by_hash[np.searchsorted(frequent[by_hash], own.distinct[common])]
-        return numbers
-
-    def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b[p.start:p.stop] for b in batches for p in parts(b.column("text"), chunks.CHUNK_BYTES // 2)):
-            own = _Chunk(batch, buckets)
-            owners, word = own.tokens()
-            label = np.append(number(own, len(frequent)), len(frequent) + 1)[word]
-            yield from _pairs(label, owners, own.train, len(frequent) + 1).to_batches()
-
-    pairs = np.zeros((len(frequent) + 2, len(frequent) + 2))
-    for place, found in _pair_counts(docs.withColumn("chunk", F.lit(0)).mapInArrow(
-            frequent_pairs, "before long, after long, count long")).items():
-        pairs[place] = found
-    classes = exchange_clusters(pairs)
-    member = np.eye(ALL_CLASSES)[np.append(classes, [RARE, END]).astype(int)]
-    table = member.T @ pairs @ member + 0.1
-    follows = np.log(table / table.sum(axis=1, keepdims=True))[:CLASSES]
-    precedes = np.log(table / table.sum(axis=0))[:, :CLASSES].T
-
-    def neighbours(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """For each common word: its neighbours' classes, as one gain per possible class."""
+    def encode(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """The training texts as numbers of common words, and the pairs of the most frequent ones."""
         own = _Chunk(table, buckets, answers)
         owners, word = own.tokens()
-        label = np.append(np.append(classes, [RARE]).astype(int)[number(own, len(frequent))], END)[word]
         common = own.counts >= LEAST_COUNT
-        row = np.append(np.cumsum(common) - 1, -1)
-        kept = np.flatnonzero(own.train[owners] & np.append(common, False)[word])
-        gains = np.zeros((int(common.sum()), CLASSES), np.float32)
-        for sides, shift in ((precedes, -1), (follows, 1)):
-            codes, times = np.unique(row[word[kept]] * ALL_CLASSES + label[kept + shift], return_counts=True)
-            np.add.at(gains, codes // ALL_CLASSES, (sides.T[codes % ALL_CLASSES] * times[:, None]).astype(np.float32))
-        # Only differences between classes matter, so the best gain can be zero.
-        gains = np.maximum(gains - gains.max(axis=1, keepdims=True, initial=-np.inf), -60_000)
-        place = np.concatenate([[0], np.cumsum(common)])
-        return own.by_bucket(
-            keys=lambda part: own.distinct[part][common[part]],
-            counts=lambda part: own.counts[part][common[part]],
-            gains=lambda part: gains[place[part.start]:place[part.stop]].astype(np.float16))
-
-    def choose(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        gains = np.zeros((len(distinct), CLASSES))
-        np.add.at(gains, place, np.concatenate([np.frombuffer(r["gains"], np.float16).reshape(-1, CLASSES) for r in rows]))
-        chosen = gains.argmax(axis=1)
-        common = chunks.among(distinct, frequent[by_hash])
-        chosen[common] = classes[by_hash[np.searchsorted(frequent[by_hash], distinct[common])]]
-        total = np.zeros(len(distinct), np.int64)
-        total[place] = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows])
-        parts = np.split(chosen[place].astype(np.uint8), np.cumsum([len(k) for k in keys])[:-1])
-        sizes = np.stack([np.bincount(chosen, total, CLASSES), np.bincount(chosen, minlength=CLASSES)]).astype(np.int64)
-        return pa.table({
-            "bucket": pa.array([rows[0]["bucket"]] * (len(rows) + 1), pa.int32()),
-            "chunk": pa.array([r["chunk"] for r in rows] + [None], pa.int32()),
-            "counts": pa.nulls(len(rows) + 1, pa.binary()),
-            "classes": pa.array([p.tobytes() for p in parts] + [None], pa.binary()),
-            "sizes": pa.array([None] * len(rows) + [sizes.ravel().tolist()], pa.list_(pa.int64()))})
+        keys = own.distinct[common]
+        number = np.where(common, np.cumsum(common) - 1, len(keys))
+        codes = np.append(number, len(keys) + 1)[word][own.train[owners]]
+        label = np.full(len(keys) + 2, len(frequent))
+        known = np.flatnonzero(chunks.among(keys, frequent[by_hash]))
+        label[known] = by_hash[np.searchsorted(frequent[by_hash], keys[known])]
+        label[-1] = len(frequent) + 1
+        pairs = _pairs(label[codes], len(frequent) + 2).to_struct_array().combine_chunks()
+        return pa.table({"chunk": pa.array([own.number], pa.int32()), "keys": pa.array([keys.tobytes()], pa.binary()),
+                         "codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+                         "pairs": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
 
     known = counts.where("chunk is not null").select("bucket", "chunk", "counts", F.lit(None).cast("binary").alias("classes"))
-    chosen = freeze(
-        by_chunk.cogroup(known.groupBy("chunk"))
-        .applyInArrow(neighbours, "bucket int, chunk int, keys binary, counts binary, gains binary")
-        .groupBy("bucket").applyInArrow(
-            choose, "bucket int, chunk int, counts binary, classes binary, sizes array<bigint>"), "classes")
+    coded = freeze(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(
+        encode, "chunk int, keys binary, codes binary, pairs array<struct<before: long, after: long, count: long>>"), "coded")
+    pairs = _pair_table(coded.select(F.inline("pairs")), len(frequent) + 2)
+    classes = exchange_clusters(pairs)
+    member = np.eye(ALL_CLASSES)[np.append(classes, [RARE, END]).astype(int)]
+    chosen, steps = exchange_in_corpus(
+        coded.select("chunk", "keys", "codes"), buckets, (frequent[by_hash], classes[by_hash]), member.T @ pairs @ member)
     sizes = np.zeros(2 * CLASSES, np.int64)
     for row in chosen.select(F.posexplode("sizes")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         sizes[row.pos] = row.n
-    answers = known.union(chosen.where("chunk is not null").select(known.columns)).groupBy("chunk")
-
-    def class_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _Chunk(table, buckets, answers)
-        owners, word = own.tokens()
-        return _pairs(np.append(own.classes, END)[word], owners, own.train, END)
+    answers = known.union(chosen.where("chunk is not null").select(
+        "bucket", "chunk", F.lit(None).cast("binary").alias("counts"), "classes")).groupBy("chunk")
 
-    steps = np.zeros((ALL_CLASSES, ALL_CLASSES))
-    for place, found in _pair_counts(by_chunk.cogroup(answers).applyInArrow(
-            class_pairs, "before long, after long, count long")).items():
-        steps[place] = found
     share = (steps.sum(axis=0) + 0.5) / (steps.sum() + 0.5 * ALL_CLASSES)
     change = np.log10((steps + PRIOR * share) / (steps.sum(axis=1, keepdims=True) + PRIOR))
     # Half a count for each word of a class, and for the unknown word among the rare ones.
