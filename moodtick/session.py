@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings a session built by this package starts with.  Shuffle partitions
 # are sized for the machine; AQE coalesces small partitions, splits skewed
@@ -90,8 +91,16 @@ def freeze(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage like ``checkpoint()``, but computes the plan a single
     time (a checkpoint of an unpersisted plan runs it twice: once for the
     action, once to write the files) and stores compressed columns.  The
-    folder is shared, so losing an executor does not lose the result.
+    folder is shared, so losing an executor does not lose the result.  Once it
+    is written nothing reads the shuffle files behind it, so Spark frees them
+    then; a job of many steps would otherwise fill the executors' disks.
     """
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
