@@ -161,7 +161,7 @@ def _pairs(labels: np.ndarray, kinds: int) -> pa.Table:
 
 def _pair_table(pairs: DataFrame, kinds: int) -> np.ndarray:
     table = np.zeros((kinds, kinds))
-    for row in pairs.groupBy("before", "after").agg(F.sum("count").alias("count")).collect():
+    for row in freeze(pairs.groupBy("before", "after").agg(F.sum("count").alias("count")), "pairs").collect():
         table[row.before, row.after] = row["count"]
     return table
 
