@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodtick.llm.class_lm import exchange_clusters, score_documents
+from moodtick.llm import class_lm
+from moodtick.llm.class_lm import ALL_CLASSES, exchange_clusters, exchange_gains, score_documents
 
 
 def made_up_text(rng):
@@ -65,6 +66,29 @@ def test_no_single_move_improves_the_clusters():
             assert likelihood(pairs, [*own[:word], other, *own[word + 1:]]) <= best + 1e-6
 
 
+@pytest.mark.parametrize("block", [3, 1 << 16])
+def test_gain_of_a_move_is_the_change_in_likelihood(monkeypatch, block):
+    monkeypatch.setattr(class_lm, "GAIN_ROWS", block)
+    rng = np.random.default_rng(4)
+    own = np.arange(70) % ALL_CLASSES
+    pairs = rng.integers(5, size=(70, 70)).astype(float)
+    # Words 0 and 1 move among the first classes; their neighbours are in others.
+    pairs[:2, own < 10] = 0
+    pairs[:, :2] = pairs[:2].T
+    table = np.eye(ALL_CLASSES)[own].T @ pairs @ np.eye(ALL_CLASSES)[own]
+    word, side, times = [], [], []
+    for w in (0, 1):
+        for shift, counts in ((0, pairs[:, w]), (ALL_CLASSES, pairs[w])):
+            for label in np.unique(own[counts > 0]):
+                word, side, times = word + [w], side + [label + shift], times + [int(counts[own == label].sum())]
+    gains = exchange_gains(np.array(word), np.array(side), np.array(times), own[:2], table)
+    for w in (0, 1):
+        for new in range(10):
+            moved = own.copy()
+            moved[w] = new
+            assert gains[w, new] - gains[w, own[w]] == pytest.approx(likelihood(pairs, moved) - likelihood(pairs, own))
+
+
 def test_no_training_rows_and_empty_table(frame):
     rows = frame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert {r.base_score for r in score_documents(rows, F.lit(False)).collect()} == {0.0}
