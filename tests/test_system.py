@@ -52,3 +52,17 @@ def test_one_run_equals_its_parts_and_a_second_run_changes_nothing(spark, scale)
         assert rounded(system.landed_to_marts(spark, inputs, folder, database)) == expected
         sizes.add(tuple(spark.table(f"{database}.{name}").count() for name in ("raw_posts", "raw_prices")))
     assert len(sizes) == 1
+
+
+def test_tables_landed_as_folders_of_files(spark):
+    root = job_folder(spark, "landed")
+    for name in ("watchlist", "tracked_contracts", "lexicon", "search_responses", "quote_responses", "broker_records"):
+        tables.read_table(spark, data_root("sf0.001"), name).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    expected = rounded(system.landed_to_marts_report(spark, data_root("sf0.001")))
+    assert expected and rounded(system.landed_to_marts_report(spark, root)) == expected
+
+
+def test_table_of_batches_before_the_first_batch(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS no_batches")
+    found = tables.register_batches(spark, "no_batches.posts", job_folder(spark, "none"), schemas.RAW_POSTS, ["origin string"])
+    assert found.columns == schemas.RAW_POSTS.fieldNames() and found.isEmpty()
