@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from moodtick.llm.suffix_dedup import remove_repeated_bytes
+from moodtick.session import freeze
 
 
 def brute_force(texts, window, keep_first):
@@ -57,5 +58,20 @@ def test_several_chunks(frame, monkeypatch):
         assert run(frame, texts, 60, keep_first) == brute_force(texts, 60, keep_first)
 
 
+def test_windows_of_whole_copies_are_not_compared_one_by_one(frame, monkeypatch):
+    rows = {}
+
+    def count(table, name):
+        found = freeze(table, name)
+        rows[name] = found.count()
+        return found
+
+    monkeypatch.setattr("moodtick.llm.suffix_dedup.freeze", count)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(3000)) for _ in range(20)] * 2
+    assert all(removed == 3000 for _, _, removed, _ in run(frame, texts, 400, False))
+    assert rows["shared-windows"] < 0.02 * 20 * 2600
+
+
 def test_empty_table(frame):
     assert run(frame, [], 400, True) == []
