@@ -89,6 +89,16 @@ def test_gain_of_a_move_is_the_change_in_likelihood(monkeypatch, block):
             assert gains[w, new] - gains[w, own[w]] == pytest.approx(likelihood(pairs, moved) - likelihood(pairs, own))
 
 
+def test_gains_of_like_neighbours_are_worked_out_once(monkeypatch):
+    cells, log = [], class_lm._f
+    monkeypatch.setattr(class_lm, "_f", lambda counts: cells.append(np.size(counts)) or log(counts))
+    words, sides = 2000, 60
+    side = np.tile(np.arange(sides), words)
+    exchange_gains(np.repeat(np.arange(words), sides), side, 1 + side % 3, np.arange(words) % class_lm.CLASSES,
+                   np.full((ALL_CLASSES, ALL_CLASSES), 1e4))
+    assert sum(cells) < words * sides * class_lm.CLASSES / 4
+
+
 def test_no_training_rows_and_empty_table(frame):
     rows = frame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert {r.base_score for r in score_documents(rows, F.lit(False)).collect()} == {0.0}
