Query live_sentiment_vs_price: hand each key to Python as one column

Symptom: the live board spent four fifths of its CPU time in Python, although it only compares copies of a post.
Evidence: Spark hands every post id to Python by itself and converts it column by column; with nine columns that took about 3 ms an id, and walking the rows by column was part of it.
Fix: the fields that are compared and kept travel as one JSON column next to the key. State, order of preference and results are as before.
Effect: at 1 GB of input CPU 4264 -> 2319 s, shuffle 0.48 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 28745 -> 12022 s, shuffle 2.70 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 140 -> 110 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 3835 -> 2431 s, shuffle 0.48 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -12,6 +12,7 @@ Sums are decimal, so that any batching gives the same board to the last digit.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -87,9 +88,18 @@ def changes_of_first(rows: DataFrame, keys: list[str], order: list[Column], kept
     kinds = rows.select(*order).schema
     order = [c.cast("string" if isinstance(f.dataType, T.StringType) else "double").alias(f"_by_{i}")
              for i, (c, f) in enumerate(zip(order, kinds))]
-    narrow = rows.select(*keys, *order, F.to_json(kept).alias("row"))
-    state_schema = T.StructType([f for f in narrow.schema if f.name not in keys])
-    places = [narrow.columns.index(f.name) for f in state_schema]
+    fields = F.struct(*order, F.to_json(kept).alias("row"))
+    state_schema = rows.select(fields.alias("f")).schema["f"].dataType
+    numbers = {f.name for f in state_schema if isinstance(f.dataType, T.DoubleType)}
+    # Every key is handed to Python by itself, column by column, so one text holds all fields.
+    narrow = rows.select(*keys, F.to_json(fields).alias("fields"))
+
+    def read(text: str) -> tuple:
+        found = json.loads(text)
+        row = [found.get(name) for name in state_schema.names]
+        # JSON has no infinite numbers and no NaN, so those come as text.
+        row = [float(v) if v is not None and name in numbers else v for name, v in zip(state_schema.names, row)]
+        return tuple(None if v != v else v for v in row)
 
     def preference(row: tuple) -> list[tuple]:
         return [(v is None, v if v is not None else 0) for v in row[:-1]]
@@ -97,14 +107,13 @@ def changes_of_first(rows: DataFrame, keys: list[str], order: list[Column], kept
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = first = tuple(None if v != v else v for v in state.get) if state.exists else None
         for batch in batches:
-            for values in batch.itertuples(index=False, name=None):
-                row = tuple(None if values[i] != values[i] else values[i] for i in places)
+            for row in map(read, batch["fields"].tolist()):
                 if first is None or preference(row) < preference(first):
                     first = row
         if first is not held:
             state.update(first)
-            sent = [(-1, held[-1])] if held else []
-            yield pd.DataFrame([*sent, (1, first[-1])], columns=["weight", "row"])
+            sent = [held, first] if held else [first]
+            yield pd.DataFrame({"weight": [-1, 1][-len(sent):], "row": [row[-1] for row in sent]})
 
     return narrow.groupBy(*keys).applyInPandasWithState(
         follow, "weight int, row string", state_schema, "update", GroupStateTimeout.NoTimeout)
