@@ -171,11 +171,13 @@ def touched_buckets(old_raw: DataFrame, batch: DataFrame) -> DataFrame:
 
     Staging works per post id, so only ids carried by valid batch rows can
     move: their staged row before and after the batch gives every bucket a
-    post enters, leaves or changes in.
+    post enters, leaves or changes in.  Of the old copies only the one that was kept
+    can still win, so the old rows are read once.
     """
     ids = staging.valid_posts(batch).select("post_id").distinct()
-    before = staging.staged_posts(old_raw.join(ids, "post_id", "left_semi"))
-    after = staging.staged_posts(old_raw.unionByName(batch).join(ids, "post_id", "left_semi"))
+    held = staging.keep_first_ingested(staging.valid_posts(old_raw.join(ids, "post_id", "left_semi")))
+    before = staging.to_staged_columns(held)
+    after = staging.staged_posts(held.unionByName(batch))
     return _bucket_keys(before).unionByName(_bucket_keys(after)).distinct()
 
 

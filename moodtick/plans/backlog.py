@@ -76,12 +76,12 @@ def _write_marts(spark: SparkSession, store: ModelStore, touched: DataFrame | No
     if touched is not None:
         days = touched.select(_day("window_hour")).distinct()
         markets = touched.select(F.col("market_id").alias(MARKET)).distinct()
-        hours = (touched.select(hour_key(F.col("window_hour")).alias(HOUR_COLUMN))
-                 .unionByName(price_hours).distinct())
+        hours = freeze(touched.select(hour_key(F.col("window_hour")).alias(HOUR_COLUMN))
+                       .unionByName(price_hours).distinct(), "touched-hours")
         by_day = match_keys(by_day, broadcast_if_small(days), [DAY], "left_semi")
         by_market = match_keys(by_market, broadcast_if_small(markets), [MARKET], "left_semi")
-        by_hour, priced = (match_keys(rows, broadcast_if_small(hours), [HOUR_COLUMN], "left_semi")
-                           for rows in (by_hour, priced))
+        small = broadcast_if_small(hours)
+        by_hour, priced = (match_keys(rows, small, [HOUR_COLUMN], "left_semi") for rows in (by_hour, priced))
     daily = aggregates.daily_rollup(by_day).withColumn(DAY, _day("summary_date"))
     write_parts(daily, store.path("daily_summary"), DAY, days)
     flags = anomalies.anomaly_flags(by_market).withColumn(MARKET, F.col("market_id"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from moodtick.operators import aggregates, staging
+from moodtick import schemas
+from moodtick.operators import aggregates, incremental, staging
 from moodtick.plans import backlog
 from moodtick.plans.marts import mart_frames
 from moodtick.session import job_folder
@@ -54,3 +55,18 @@ def test_models_equal_a_full_build_and_other_parts_stay(spark, scale, low, high)
     overview = backlog.store_overview(spark, store)
     assert overview.count() == hourly.count()
     assert overview.where("anomaly").count() == expected["anomaly_flags"].count()
+
+
+def test_touched_buckets_read_the_old_posts_once(spark):
+    post = lambda i, at, got: (i, "M", "forum", "made-up text", 1, at * 3600.0, got, "neutral", 0.0)
+    parts = {"old": [post("moves", 5, 9.0), post("moves", 6, 8.0), post("stays", 7, 1.0), post("other", 8, 1.0), post(None, 9, 1.0)],
+             "new": [post("moves", 3, 4.0), post("stays", 2, None), post("new", 4, 4.0), post(None, 1, 1.0)]}
+    frames = {}
+    for name, rows in parts.items():
+        path = job_folder(spark, name)
+        spark.createDataFrame(rows, schemas.RAW_POSTS).coalesce(1).write.parquet(path)
+        frames[name] = spark.read.schema(schemas.RAW_POSTS).parquet(path)
+    touched = incremental.touched_buckets(frames["old"], frames["new"])
+    assert sorted(r.window_hour.hour for r in touched.collect()) == [3, 4, 6, 7]
+    plan = touched._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 3  # The old posts, the batch's ids and the batch.
